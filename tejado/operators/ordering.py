@@ -41,3 +41,20 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
 def rank_small(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Row number over a small, bounded result (a top-k or an aggregate of a bounded key)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def exact_median(df: DataFrame, group_cols: list[str], value: str, tie: str) -> DataFrame:
+    """Exact interpolated median of ``value`` per group (mean of the two middle values for an even count).
+
+    Ranks come from :func:`rank_within`, so a group holding a large share of
+    the rows is spread over several tasks; only the one or two middle rows of
+    each group are aggregated.  ``tie`` is a unique column that makes the
+    order total.
+    """
+    vals = df.filter(F.col(value).isNotNull()).select(*group_cols, value, tie)
+    counts = vals.groupBy(*[F.col(c).alias(f"_c_{c}") for c in group_cols]).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = rank_within(vals, group_cols, [F.asc(value), F.asc(tie)], "_rk")
+    j = ranked.join(counts, [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in group_cols])
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    middle = j.filter((F.col("_rk") == lo) | (F.col("_rk") == hi))
+    return middle.groupBy(*group_cols).agg(F.avg(F.col(value).cast("double")).alias("median"))
