@@ -47,10 +47,14 @@ def keyword_matches(watch_lists: DataFrame, listings: DataFrame) -> DataFrame:
     The keywords come from a fixed-size operator table, so they are
     broadcast and each listing is scanned once against all of them.
     """
-    kw = watch_keywords(watch_lists).withColumn("_pattern", like_escape(F.col("keyword")))
+    kw = (watch_keywords(watch_lists).withColumn("_pattern", like_escape(F.col("keyword")))
+          .withColumn("_plain", ~F.col("keyword").rlike(r"[%_\\]")).withColumn("_lower", F.lower(F.col("keyword"))))
     text = F.lower(F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("description"), F.lit(""))))
     l = listings.select("id", "source_name", text.alias("_text"))
-    hits = l.join(F.broadcast(kw), F.like(F.col("_text"), F.col("_pattern")))
+    # A keyword without wildcards or escapes is a plain substring test; LIKE (a regex per pattern) only otherwise.
+    match = F.when(F.col("_plain"), F.col("_text").contains(F.col("_lower"))).otherwise(
+        F.like(F.col("_text"), F.col("_pattern")))
+    hits = l.join(F.broadcast(kw), match)
     return hits.select("list_id", "keyword", F.col("id").alias("property_id"), "source_name").distinct()
 
 

@@ -53,10 +53,15 @@ def normalize_community_job(spark: SparkSession, tables_dir: str, as_of: datetim
     return ingest.normalize_community(*_feeds(spark, tables_dir), as_of)
 
 
-def ingested_tables(feed_records: DataFrame, feed_sources: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def ingested_tables(feed_records: DataFrame, feed_sources: DataFrame, as_of: datetime,
+                    routed: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four outputs of one ingest: listings, posts, registry and quarantine."""
-    listings = ingest.dedupe_normalized(ingest.normalize_listings(feed_records, feed_sources, as_of), "listing_id")
-    posts = ingest.dedupe_normalized(ingest.normalize_community(feed_records, feed_sources, as_of), "content_id")
+    # Parsed and routed once, then shared by both normalisers and the quarantine.
+    routed = routed if routed is not None else ingest.routed_records(feed_records, feed_sources)
+    listings = ingest.dedupe_normalized(ingest.normalize_listings(feed_records, feed_sources, as_of, routed),
+                                        "listing_id")
+    posts = ingest.dedupe_normalized(ingest.normalize_community(feed_records, feed_sources, as_of, routed),
+                                     "content_id")
     zero = feed_sources.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_start"))
     listings = assign_ids(listings, zero, ["entry_pos", "drop_id", "item_pos", "record_id"]).select(*LISTING_COLUMNS)
     posts = (assign_ids(posts.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz")), zero,
@@ -65,15 +70,18 @@ def ingested_tables(feed_records: DataFrame, feed_sources: DataFrame, as_of: dat
         "properties": listings,
         "community_content": posts,
         "source_registry": loads.registry_load(feed_sources),
-        "feed_quarantine": ingest.feed_quarantine(feed_records, feed_sources),
+        "feed_quarantine": ingest.feed_quarantine(feed_records, feed_sources, routed),
     }
 
 
 def feed_ingest_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
                     out_dir: str | None = None) -> DataFrame:
     """Whole ingest; writes the tables and returns (table_name, path, row_count) of each."""
-    tables = ingested_tables(*_feeds(spark, tables_dir), as_of)
+    records, sources = _feeds(spark, tables_dir)
+    routed = ingest.routed_records(records, sources).persist()
+    tables = ingested_tables(records, sources, as_of, routed)
     paths = write_outputs(spark, "feed_ingest", tables, out_dir)
+    routed.unpersist()
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), F.lit(p).alias("path"), "row_count") for n, p in paths.items()]
     out = parts[0]
