@@ -56,7 +56,6 @@ def normalize_community_job(spark: SparkSession, tables_dir: str, as_of: datetim
 def ingested_tables(feed_records: DataFrame, feed_sources: DataFrame, as_of: datetime,
                     routed: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four outputs of one ingest: listings, posts, registry and quarantine."""
-    # Parsed and routed once, then shared by both normalisers and the quarantine.
     routed = routed if routed is not None else ingest.routed_records(feed_records, feed_sources)
     listings = ingest.dedupe_normalized(ingest.normalize_listings(feed_records, feed_sources, as_of, routed),
                                         "listing_id")
@@ -78,10 +77,10 @@ def feed_ingest_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFA
                     out_dir: str | None = None) -> DataFrame:
     """Whole ingest; writes the tables and returns (table_name, path, row_count) of each."""
     records, sources = _feeds(spark, tables_dir)
-    routed = ingest.routed_records(records, sources).persist()
-    tables = ingested_tables(records, sources, as_of, routed)
+    # The routed records are not cached: with a column per payload field they are wide, and
+    # re-parsing a payload is cheaper than holding all of them in executor memory.
+    tables = ingested_tables(records, sources, as_of)
     paths = write_outputs(spark, "feed_ingest", tables, out_dir)
-    routed.unpersist()
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), F.lit(p).alias("path"), "row_count") for n, p in paths.items()]
     out = parts[0]
