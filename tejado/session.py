@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Call-site capture for error messages costs about a millisecond per Column operation;
+    # the ingest jobs build thousands of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
