@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tejado.functions.text import redact_long_digits
 from tejado.operators.loads import type_listings
-from tejado.operators.ordering import exact_median
+from tejado.operators.ordering import exact_median, global_position, prefix_sum
 
 CHANGE_COLUMNS = ("price", "listing_status", "title", "description", "legal_status")
 ANY = "\u0000*"  # join key standing for a criterion left empty
@@ -172,20 +172,29 @@ def cross_source_duplicates(listings: DataFrame) -> DataFrame:
 
     Within one place, linked prices form runs in price order (if a and c are
     linked, so is every price between them), so the connected components are
-    the runs between gaps wider than 1%: a lag over the place's sorted prices,
-    no pairwise comparison.
+    the runs between gaps wider than 1%; no pairwise comparison is needed.
+    The runs are found over one global order (place, price, id): each row
+    meets its predecessor through an equi-join on position, and a prefix sum
+    of the gap flags numbers the runs, so a place holding a large share of
+    the listings is still spread over many tasks.
     """
     kept = listings.filter((F.trim(F.coalesce(F.col("address"), F.lit(""))) != "") & (F.col("price") > 0)).select(
         "id", "source_name", "price", _norm_text("address").alias("_a"), _norm_text("municipality").alias("_m"),
         _norm_text("state").alias("_s"))
     place = ["_a", "_m", "_s"]
-    w = Window.partitionBy(*place).orderBy("price", "id")
-    prev = F.lag("price").over(w)
-    gap = F.when(prev.isNull() | ((F.col("price") - prev) * 100 > F.col("price")), 1).otherwise(0)
-    runs = kept.withColumn("_gap", gap).withColumn("_run", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    clusters = runs.groupBy(*place, "_run").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"),
-                                                F.count_distinct("source_name").alias("sources"))
-    return (runs.join(clusters.filter(F.col("cluster_size") >= 2), place + ["_run"])
+    positioned = global_position(kept, [F.col(c) for c in place] + [F.col("price"), F.col("id")], "_pos")
+    prev = positioned.select((F.col("_pos") + 1).alias("_pos"), F.col("price").alias("_pp"),
+                             *[F.col(c).alias(f"_p{c}") for c in place])
+    j = positioned.join(prev, "_pos", "left")
+    same_place = F.lit(True)
+    for c in place:
+        same_place = same_place & F.col(c).eqNullSafe(F.col(f"_p{c}"))
+    linked = same_place & ((F.col("price") - F.col("_pp")) * 100 <= F.col("price"))
+    flagged = j.withColumn("_gap", F.when(F.coalesce(linked, F.lit(False)), 0).otherwise(1))
+    runs = prefix_sum(flagged.select("id", "source_name", "_pos", "_gap"), "_pos", "_gap", "_run")
+    clusters = runs.groupBy("_run").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"),
+                                        F.count_distinct("source_name").alias("sources"))
+    return (runs.join(clusters.filter(F.col("cluster_size") >= 2), "_run")
             .select("id", "cluster_id", "cluster_size", "sources"))
 
 

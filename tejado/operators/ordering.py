@@ -58,3 +58,19 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, tie: str) ->
     lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
     middle = j.filter((F.col("_rk") == lo) | (F.col("_rk") == hi))
     return middle.groupBy(*group_cols).agg(F.avg(F.col(value).cast("double")).alias("median"))
+
+
+def prefix_sum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` in the total order of the unique column ``order``, across the whole table.
+
+    Range partitions each hold one slice of the order; each partition's sum
+    (one row per partition, broadcast) gives its offset, and a window per
+    partition adds the running sum inside it.  No task sees more than one
+    range partition.
+    """
+    parts = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    sums = parts.groupBy("_pid").agg(F.sum(value).alias("_s"))
+    offsets = sums.select("_pid", (F.sum("_s").over(Window.orderBy("_pid")) - F.col("_s")).alias("_off"))
+    inner = F.sum(value).over(Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return (parts.withColumn("_in", inner).join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_off") + F.col("_in")).drop("_pid", "_in", "_off"))

@@ -149,6 +149,11 @@ def test_ordering_helpers(spark):
     for g in {r[1] for r in rows}:
         members = sorted([r for r in rows if r[1] == g], key=lambda r: (-r[2], r[0]))
         assert [ranks[m[0]] for m in members] == list(range(1, len(members) + 1))
+    sums = {r.id: r.s for r in ordering.prefix_sum(df, "id", "v", "s").collect()}
+    running = 0
+    for i, _, v in sorted(rows):
+        running += v
+        assert sums[i] == running
     med = {r.g: r.median for r in ordering.exact_median(df, ["g"], "v", "id").collect()}
     for g in med:
         vals = pd.Series([r[2] for r in rows if r[1] == g])
