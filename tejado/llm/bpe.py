@@ -9,6 +9,7 @@ known.  Only words with a failing pair go through the merges one by one.
 """
 
 import json
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 # Splits text into contractions, words, numbers, other signs and white space, each with its leading space.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words whose tokens a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
+# Bytes from which a word's merges are kept in a queue.
+LONG_WORD = 200
 # Characters encoded together.
 PORTION_CHARS = 2_000_000
 # Stands for the missing neighbour of a word's only token.
@@ -41,6 +44,11 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _portions(texts: list[str]) -> Iterator[list[str]]:
     """Runs of texts of about ``PORTION_CHARS`` characters; a longer text is a run of its own."""
     few, size = [], 0
@@ -77,10 +85,27 @@ class PairCodec:
         self.find_words = regex.compile(PRETOKEN).findall
         self.good = np.empty(0, np.int64)  # sorted keys of pairs known to stay apart
         self.bad = np.empty(0, np.int64)
-        self.words: dict[str, list[int]] = {t: [i] for t, i in added.items()}
+        self.words = {t: _packed([i]) for t, i in added.items()}
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding: join the neighbours of lowest rank, leftmost first, until none can be joined."""
+        if len(word) > LONG_WORD:
+            return self.merge_long(word)
+        rank, never = self.ranks.get, len(self.ranks)
+        parts = [word[i:i + 1] for i in range(len(word))]
+        waiting = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while waiting and (lowest := min(waiting)) < never:
+            at = waiting.index(lowest)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del waiting[at]
+            if at:
+                waiting[at - 1] = rank((parts[at - 1], parts[at]), never)
+            if at < len(waiting):
+                waiting[at] = rank((parts[at], parts[at + 1]), never)
+        return [self.ids[p] for p in parts]
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same with a queue, whose time hardly more than doubles with twice the length."""
         parts: list[bytes | None] = [word[i:i + 1] for i in range(len(word))]
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
@@ -127,7 +152,7 @@ class PairCodec:
         self.bad = np.union1d(self.bad, new[~holds])
         for i in np.unique(owner[np.isin(keys, self.bad)]):
             guesses[i] = self.merge(raw[i])
-        self.words.update(zip(words, guesses))
+        self.words.update(zip(words, map(_packed, guesses)))
 
     def pair_holds(self, left: int, right: int) -> bool:
         """Whether the bytes of the two tokens, merged on their own, give the same tokens."""
@@ -140,13 +165,12 @@ class PairCodec:
             pieces = [self.split_added.split(t) if self.split_added else [t] for t in few]
             split = [[[p] if p in self.added else self.find_words(p) for p in parts] for parts in pieces]
             if len(self.words) > REMEMBERED_WORDS:
-                self.words = {t: [i] for t, i in self.added.items()}
+                self.words = {t: _packed([i]) for t, i in self.added.items()}
             words = dict.fromkeys(chain.from_iterable(chain.from_iterable(split)))
             if new := [w for w in words if w not in self.words]:
                 self.learn(new)
             for parts in split:
-                found = map(self.words.__getitem__, chain.from_iterable(parts))
-                yield np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+                yield b"".join(map(self.words.__getitem__, chain.from_iterable(parts)))
 
     def decode(self, ids: bytes) -> str:
         """Text of packed token ids; bytes that aren't UTF-8 become U+FFFD."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejado.llm import bpe, mixing, near_dedup, quality_rules
+from tejado.llm import bpe, license_scan, line_dedup, mixing, near_dedup, quality_rules
 from tejado.llm.common import with_library
 from tejado.sources.tables import read_table
 
@@ -40,3 +40,14 @@ def tokens_job(spark: SparkSession, tables: str, vocabulary: str | None = None)
     return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                          F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def repeated_lines_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text without lines that repeat elsewhere, with the number of lines before and dropped."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables, "documents")).select(
+        "row.doc_id", "n_lines", "n_dropped", "text")
+
+
+def licenses_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return license_scan.scan_licenses(read_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
