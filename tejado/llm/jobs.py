@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejado.llm import bpe, license_scan, line_dedup, mixing, near_dedup, quality_rules
+from tejado.llm import (bpe, html_extraction, license_scan, line_dedup, mixing, near_dedup, neighbours,
+                        quality_rules, toxicity)
 from tejado.llm.common import with_library
 from tejado.sources.tables import read_table
 
@@ -51,3 +52,24 @@ def repeated_lines_job(spark: SparkSession, tables: str) -> DataFrame:
 def licenses_job(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_scan.scan_licenses(read_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def main_text_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_main_text(pages).select(
+        "row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is marked as held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables, "labels").filter(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(read_table(spark, tables, "documents"), labels).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def neighbours_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, tables, "embeddings"), lambda key: key % 50 == 0) \
+        .withColumnRenamed("id", "vec_id")
