@@ -105,7 +105,7 @@ class PageLines(HTMLParser):
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """Which lines belong to the cluster of high smoothed ratios."""
+    """Which lines belong to the cluster of high smoothed (logarithmic) ratios."""
     weights = np.convolve(np.ones(len(ratios)), WINDOW)[2:-2]
     smooth = np.convolve(ratios, WINDOW)[2:-2] / weights
     threshold = smooth.mean()
@@ -127,7 +127,7 @@ def main_text(html: str | None) -> str:
     if not page.lines:
         return ""
     lengths = np.array([len(text) for text, _, _ in page.lines], float)
-    chosen = content_lines(lengths / np.maximum(1, [tags for _, tags, _ in page.lines]))
+    chosen = content_lines(np.log1p(lengths / np.maximum(1, [tags for _, tags, _ in page.lines])))
     articles = {page.article_of[element] for (_, _, element), hit in zip(page.lines, chosen) if hit} - {0}
     if articles:
         return " ".join(text for text, _, element in page.lines if page.article_of[element] in articles)

@@ -109,16 +109,20 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    """Add ``found``, the discounted count over the context's total, and ``back``, the weight left to shorter runs."""
+def _discounted(grams: DataFrame, trust_single: bool) -> DataFrame:
+    """Add ``found``, the discounted count over the context's total, and ``back``, the weight left to shorter runs.
+
+    Without ``trust_single`` a run counted once has no weight of its own, so
+    that noise isn't likely merely because the model has read it.
+    """
     seen = grams.groupBy("lang").agg(*[F.sum((F.col("n") == k).cast("double")).alias(f"n{k}") for k in (1, 2, 3, 4)])
-    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
     # Where a small text lacks the counts to estimate from, the discount is half of its upper bound.
     amounts = stored(seen.select("lang", *[
         F.greatest(F.lit(0.0), F.least(F.lit(float(k)), F.coalesce(
             k - (k + 1) * y * F.try_divide(f"n{k + 1}", F.col(f"n{k}")), F.lit(k / 2)))).alias(f"d{k}") for k in (1, 2, 3)]), "quality")
     context = Window.partitionBy("lang", "context")
-    discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    discount = F.when(F.col("n") == 1, F.col("d1") if trust_single else F.lit(1.0)).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     total = F.sum("n").over(context)
     return (grams.withColumn("context", F.shiftright("gram", CODE_BITS)).join(join_side(amounts, 96), "lang")
             .select("lang", "gram", "context", ((F.col("n") - discount) / total).alias("found"),
@@ -160,7 +164,7 @@ def fit_language_models(docs: DataFrame) -> DataFrame:
     for k in range(1, ORDER + 1):
         known = shorter.select("lang", F.col("gram").alias("short"), F.col("p").alias("shorter"))
         short = F.col("gram").bitwiseAND((1 << (CODE_BITS * (k - 1))) - 1)
-        now = stored(_discounted(orders[k]).withColumn("short", short).join(known, ["lang", "short"])
+        now = stored(_discounted(orders[k], k < 3).withColumn("short", short).join(known, ["lang", "short"])
                      .select("lang", "gram", "context", "back", (F.col("found") + F.col("back") * F.col("shorter"))
                              .alias("p")), "quality")
         shorter = now.select("lang", "gram", "p")
