@@ -142,15 +142,9 @@ def executive_summary(posts: DataFrame, as_of: datetime, filters: dict[str, str]
     return stats.select(F.explode(pairs).alias("r")).select("r.i", "r.metric", "r.value").orderBy("i").drop("i")
 
 
-def discussion_page(posts: DataFrame, location: str | None = None, source: str | None = None,
-                    sentiment: str | None = None, intent: str | None = None, search: str | None = None,
-                    sort: str = "recency", page: int = 1, page_size: int = 5) -> DataFrame:
-    """One page of filtered, searched and sorted discussion records with their global position."""
-    if sort not in ("recency", "engagement", "location"):
-        raise ValueError("sort must be recency, engagement or location")
-    if not isinstance(page, int) or page < 1:
-        raise ValueError("page must be a whole number of at least 1")
-    d = discussion_records(posts)
+def filter_discussions(d: DataFrame, location: str | None = None, source: str | None = None,
+                       sentiment: str | None = None, intent: str | None = None, search: str | None = None) -> DataFrame:
+    """Discussion records that meet every given filter; an intent may be its code or its label."""
     for column, value in (("location", location), ("source", source), ("sentiment", sentiment)):
         if value is not None:
             d = d.filter(F.col(column) == value)
@@ -160,6 +154,19 @@ def discussion_page(posts: DataFrame, location: str | None = None, source: str |
     needle = (search or "").strip().lower()
     if needle:
         d = d.filter(F.lower(F.concat(F.col("question"), F.lit(" "), F.col("summary"))).contains(F.lit(needle)))
+    return d
+
+
+def discussion_page(posts: DataFrame, location: str | None = None, source: str | None = None,
+                    sentiment: str | None = None, intent: str | None = None, search: str | None = None,
+                    sort: str = "recency", page: int = 1, page_size: int = 5) -> DataFrame:
+    """One page of filtered, searched and sorted discussion records with their global position."""
+    if sort not in ("recency", "engagement", "location"):
+        raise ValueError("sort must be recency, engagement or location")
+    if not isinstance(page, int) or page < 1:
+        raise ValueError("page must be a whole number of at least 1")
+    d = discussion_records(posts)
+    d = filter_discussions(d, location, source, sentiment, intent, search)
     recency = [F.desc_nulls_last("_published"), F.asc("id"), F.asc("source")]
     lead = {"recency": [], "engagement": [F.desc("engagement")], "location": [F.asc("location")]}[sort]
     order = lead + recency

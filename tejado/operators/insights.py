@@ -100,6 +100,12 @@ def _ppm2() -> Column:
     return (F.col("price") / F.col("square_meters")).cast("double")
 
 
+def _with_median(stats: DataFrame, medians: DataFrame, groups: list[str]) -> DataFrame:
+    """Add ``median`` to each group's row; a NULL in a group's columns equals a NULL."""
+    other = medians.select(*[F.col(c).alias(f"_m_{c}") for c in groups], "median")
+    return stats.join(other, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in groups])
+
+
 def price_per_m2(listings: DataFrame) -> DataFrame:
     """Exact median and mean price per square metre of MXN listings with a price and an area."""
     kept = (listings.filter((F.col("price") > 0) & (F.col("square_meters") > 0)
@@ -108,7 +114,7 @@ def price_per_m2(listings: DataFrame) -> DataFrame:
     stats = kept.groupBy("state", "municipality").agg(F.count(F.lit(1)).alias("listings"),
                                                       F.avg("ppm2").alias("mean_ppm2"))
     med = exact_median(kept, ["state", "municipality"], "ppm2", "id")
-    return stats.join(med, ["state", "municipality"]).select(
+    return _with_median(stats, med, ["state", "municipality"]).select(
         "state", "municipality", "listings", F.col("median").alias("median_ppm2"), "mean_ppm2")
 
 
@@ -145,7 +151,7 @@ def days_on_market(listings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"), F.avg("dom").alias("mean_dom"),
         F.count_if(F.lower(F.trim(F.col("listing_status"))).isin("sold", "withdrawn")).alias("sold_or_withdrawn"))
     med = exact_median(kept, ["state", "municipality"], "dom", "id")
-    return stats.join(med, ["state", "municipality"]).select(
+    return _with_median(stats, med, ["state", "municipality"]).select(
         "state", "municipality", "listings", F.col("median").alias("median_dom"), "mean_dom", "sold_or_withdrawn")
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tejado.functions.fold import fold_ascii
 from tejado.functions.numbers import half_up_ratio, mean_half_up, price_band
 from tejado.functions.text import slug_ascii
 from tejado.operators.filters import legal_review, listing_filter, market_filter
@@ -171,33 +172,27 @@ def listing_page(listings: DataFrame, state: str | None = None, property_type: s
     return page.withColumn("price_band", price_band(F.col("price")))
 
 
-def price_slug(value) -> str:
-    """Text of a price bound in a file name: any, 3m, 2500k, or 999_5."""
-    if value is None:
-        return "any"
-    value = float(value)
-    if value >= 1_000_000 and value % 1_000_000 == 0:
-        return f"{int(value / 1_000_000)}m"
-    if value >= 1000 and value % 1000 == 0:
-        return f"{int(value / 1000)}k"
-    return str(value).replace(".", "_")
+# Units that shorten whole amounts in file names, largest first.
+AMOUNT_UNITS = {"m": 1_000_000, "k": 1_000}
 
 
-def report_stem(state_slug, min_price=None, max_price=None):
-    """Column with the report file stem for a folded state slug column."""
-    return F.concat(F.lit("market_dashboard_"), state_slug,
-                    F.lit(f"_{price_slug(min_price)}_{price_slug(max_price)}"))
+def amount_label(amount: Column) -> Column:
+    """Part of a file name for a price bound: 3m, 2500k, 999_5, or any when NULL."""
+    exact = amount.cast("decimal(30,10)")
+    whole = [F.when(exact % size == 0, F.concat((exact / size).cast("bigint").cast("string"), F.lit(unit)))
+             for unit, size in AMOUNT_UNITS.items()]
+    digits = F.regexp_extract(F.format_string("%.10f", amount.cast("double")), r"^(\d+\.\d+?)0*$", 1)
+    return (F.when(exact.isNull(), F.lit("any")).when(exact == 0, F.lit("0_0"))
+            .otherwise(F.coalesce(*whole, F.translate(digits, ".", "_"))))
 
 
-def report_slugs(listings: DataFrame, min_price: float | None = None, max_price: float | None = None) -> DataFrame:
-    """The report file stem of every state present.
+def report_stem(state: Column, min_price: Column, max_price: Column) -> Column:
+    """File stem of a market report.  Accents of the state are folded by compatibility decomposition."""
+    place = F.when(F.coalesce(state, F.lit("")) == "", F.lit("all_states")).otherwise(slug_ascii(fold_ascii(state)))
+    return F.concat_ws("_", F.lit("market_dashboard"), place, amount_label(min_price), amount_label(max_price))
 
-    Accents are folded by compatibility decomposition on the distinct states
-    only (a small, bounded set), then the slug is made with Spark functions.
-    """
-    from tejado.functions.fold import fold_ascii
 
-    states = listings.select("state").distinct()
-    slug = F.when(F.coalesce(F.col("state"), F.lit("")) == "", F.lit("all_states")).otherwise(
-        slug_ascii(fold_ascii(F.col("state"))))
-    return states.select("state", report_stem(slug, min_price, max_price).alias("stem")).orderBy("state")
+def report_slugs(listings: DataFrame, min_price: float | None = None, max_price: float | None = None) -> DataFrame:
+    """The report file stem of every state present, made on the distinct states only."""
+    bounds = [F.lit(bound).cast("double") for bound in (min_price, max_price)]
+    return listings.select("state").distinct().select("state", report_stem(F.col("state"), *bounds).alias("stem")).orderBy("state")

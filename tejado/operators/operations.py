@@ -25,20 +25,13 @@ def watch_keywords(watch_lists: DataFrame) -> DataFrame:
 def like_escape(keyword):
     """lower('%' + keyword + '%') as a Spark LIKE pattern.
 
-    Escaped pairs (backslash before '%', '_' or a backslash) stay escapes; a
-    backslash before any other character stands for that character, so it
-    is dropped; a trailing lone backslash is a literal backslash.
+    A backslash makes the next character literal.  At the end of a keyword
+    that is the closing '%', so the text must then end in a per cent sign.
+    Spark accepts escapes of '%', '_' and a backslash only; before any other
+    character the backslash is dropped.
     """
-    k = F.lower(keyword)
-    k = F.regexp_replace(k, r"\\\\", "\u0001")
-    k = F.regexp_replace(k, r"\\%", "\u0002")
-    k = F.regexp_replace(k, r"\\_", "\u0003")
-    k = F.regexp_replace(k, r"\\$", "\u0001")
-    k = F.regexp_replace(k, r"\\", "")
-    k = F.replace(k, F.lit("\u0001"), F.lit("\\\\"))
-    k = F.replace(k, F.lit("\u0002"), F.lit("\\%"))
-    k = F.replace(k, F.lit("\u0003"), F.lit("\\_"))
-    return F.concat(F.lit("%"), k, F.lit("%"))
+    k = F.lower(F.concat(F.lit("%"), keyword, F.lit("%")))
+    return F.regexp_replace(k, r"(\\[%_\\])|\\", "$1")
 
 
 def keyword_matches(watch_lists: DataFrame, listings: DataFrame) -> DataFrame:
@@ -79,13 +72,13 @@ def kpi_summary(submissions: DataFrame, today: date = date(2026, 12, 31)) -> Dat
 
 def contacts_directory(contacts: DataFrame) -> DataFrame:
     ordered = global_position(contacts, [F.asc_nulls_first("name"), F.asc("id")])
-    return ordered.select("position", "id", "name", "role", "company", "phone", "email",
+    return ordered.select(F.col("position").cast("int").alias("position"), "id", "name", "role", "company", "phone", "email",
                           F.col("state").alias("location"), "notes")
 
 
 def alerts_ledger(alerts: DataFrame) -> DataFrame:
     ordered = global_position(alerts, [F.desc("created_at"), F.desc("id")])
-    return ordered.select("position", "id", "keyword", "property_id", "source_name", "status", "notes", "created_at")
+    return ordered.select(F.col("position").cast("int").alias("position"), "id", "keyword", "property_id", "source_name", "status", "notes", "created_at")
 
 
 def recent_exports(exports: DataFrame, n: int = 20) -> DataFrame:
@@ -107,4 +100,4 @@ def listing_followups(listings: DataFrame, followups: DataFrame) -> DataFrame:
     j = followups.join(l, "property_id")
     ranked = rank_within(j, ["property_id"], [F.desc("created_at"), F.desc("id")], "note_rank")
     return ranked.select(F.col("id").alias("followup_id"), "property_id", "listing_id", "title", "price", "note",
-                         "status", "next_follow_up", "created_at", "note_rank")
+                         "status", "next_follow_up", "created_at", F.col("note_rank").cast("int").alias("note_rank"))

@@ -5,22 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tejado.session import run_folder
+from tejado.sources.tables import write_table
+
+
+def _placed(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows dealt by ranges of ``order`` and sorted, each with its slice (``_pid``) and its place there (``_mid``).
+
+    They are written once to the shared work folder.  Computing the shuffle
+    again could draw other boundaries, and offsets counted in one run would
+    then not fit the rows of another.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_mid"))
+    path = run_folder(df.sparkSession, "ordering")
+    write_table(placed, path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order`` (which must be a total order).
+    """Add a 1-based BIGINT position in ``order`` (which must be a total order).
 
-    Rows are range-partitioned and sorted on the order, so each partition
-    holds one slice of it; ``monotonically_increasing_id`` then numbers rows
-    within a partition, and a one-row-per-partition count table (bounded by
-    the number of partitions, broadcast) supplies each partition's offset.
+    Each slice of the order numbers its own rows; a table of one row per
+    slice (broadcast) adds the number of rows in the slices before it.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.select("_pid", "_first", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    pos = (F.col("_off") + (F.col("_mid") - F.col("_first")) + 1).cast("int")
-    return out.withColumn(name, pos).drop("_pid", "_mid", "_first", "_off")
+    placed = _placed(df, order)
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    return (placed.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_mid") + 1)
+            .drop("_pid", "_mid", "_off"))
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank") -> DataFrame:
@@ -34,7 +48,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
     starts = positioned.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group_cols]).agg(
         F.min("_gpos").alias("_start"))
     joined = positioned.join(starts, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols])
-    return (joined.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
+    return (joined.withColumn(name, F.col("_gpos") - F.col("_start") + 1)
             .drop("_gpos", "_start", *[f"_g_{c}" for c in group_cols]))
 
 
@@ -68,7 +82,7 @@ def prefix_sum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     partition adds the running sum inside it.  No task sees more than one
     range partition.
     """
-    parts = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    parts = _placed(df, [F.col(order)]).drop("_mid")
     sums = parts.groupBy("_pid").agg(F.sum(value).alias("_s"))
     offsets = sums.select("_pid", (F.sum("_s").over(Window.orderBy("_pid")) - F.col("_s")).alias("_off"))
     inner = F.sum(value).over(Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))

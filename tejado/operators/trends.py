@@ -146,7 +146,7 @@ def location_ranking(posts: DataFrame, listings: DataFrame, as_of: date = DEFAUL
     t = location_trends(posts, listings, as_of, days)
     key = F.desc("mentions") if metric == "mentions" else F.desc_nulls_last("trend_percent")
     ranked = global_position(t, [key, F.asc("neighborhood")], "rank")
-    return ranked.select("rank", "neighborhood", "mentions", "trend_percent")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "neighborhood", "mentions", "trend_percent")
 
 
 def insight_signals(posts: DataFrame, as_of: date = DEFAULT_DAY, days: int = 7) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tejado.functions.fold import fold_ascii
+from tejado.functions.text import slug_ascii
 from tejado.operators import community, market, trends
-from tejado.operators.filters import validate_market_filter
+from tejado.operators.filters import market_filter
 from tejado.plans.common import DEFAULT_AS_OF
 from tejado.session import run_folder
 from tejado.sources.reports import append_export_log, write_csv, write_json
@@ -25,28 +26,15 @@ def _manifest(spark: SparkSession, entries: list[tuple[str, str, DataFrame]]) ->
     return out
 
 
-def report_name(state: str | None, min_price=None, max_price=None) -> str:
-    """File stem of a market report for one set of filters."""
-    import unicodedata
-
-    if state is None and min_price is None and max_price is None:
-        return "market_dashboard"
-    if state:
-        folded = unicodedata.normalize("NFKD", state).encode("ascii", "ignore").decode("ascii")
-        part = re.sub(r"[^a-z0-9]+", "_", folded.lower()).strip("_") or "all"
-    else:
-        part = "all_states"
-    return f"market_dashboard_{part}_{market.price_slug(min_price)}_{market.price_slug(max_price)}"
-
-
 def market_report_job(spark: SparkSession, tables_dir: str, state: str | None = None, min_price=None,
                       max_price=None, out_dir: str | None = None) -> DataFrame:
     """Write the city, property-type and state-band reports under a filter-derived name, and the
     source summary, as CSV with headers; return (report, path, rows) of each file."""
-    validate_market_filter(state, min_price, max_price)
     listings = read_table(spark, tables_dir, "listings")
+    market_filter(listings, state, min_price, max_price)  # refuses bad filters before anything is written
     folder = out_dir or run_folder(spark, "market_report")
-    stem = report_name(state, min_price, max_price)
+    named = market.report_stem(F.lit(state).cast("string"), F.lit(min_price).cast("double"), F.lit(max_price).cast("double"))
+    stem = spark.range(1).select(named).first()[0]
     reports = {
         f"{stem}_city_metrics": market.city_metrics(listings, state, min_price, max_price),
         f"{stem}_property_type_metrics": market.property_type_metrics(listings, state, min_price, max_price),
@@ -65,8 +53,8 @@ def report_sections(posts: DataFrame, listings: DataFrame, as_of: datetime, filt
                     days: int = 7) -> dict[str, DataFrame]:
     """The community report: summary, eight sections and the raw data, as lazy DataFrames.
 
-    Only the Discussions section is narrowed by the location, source,
-    intent, sentiment and search filters.
+    The location, source, intent, sentiment and search filters narrow the
+    discussions and the raw data.
     """
     day = as_of.date()
     empty = F.lit("").cast("string")
@@ -81,15 +69,8 @@ def report_sections(posts: DataFrame, listings: DataFrame, as_of: datetime, filt
     hoods = trends.location_trends(posts, listings, day, days).select(
         "neighborhood", "mentions", F.col("trend_percent").alias("growth_percent"), "sentiment",
         F.col("mentions").alias("discussion_count"))
-    page_filters = {k: filters[k] for k in ("location", "source", "sentiment", "intent", "search") if filters.get(k)}
-    discussions = community.discussion_view(posts)
-    for column in ("location", "source", "sentiment"):
-        if column in page_filters:
-            discussions = discussions.filter(F.col(column) == page_filters[column])
-    if "search" in page_filters:
-        needle = page_filters["search"].strip().lower()
-        discussions = discussions.filter(
-            F.lower(F.concat(F.col("question"), F.lit(" "), F.col("summary"))).contains(F.lit(needle)))
+    discussions = community.filter_discussions(community.discussion_view(posts), **{
+        k: filters.get(k) or None for k in ("location", "source", "sentiment", "intent", "search")})
     return {
         "executive_summary": community.executive_summary(posts, as_of, filters),
         "trending_questions": tq,
@@ -100,7 +81,7 @@ def report_sections(posts: DataFrame, listings: DataFrame, as_of: datetime, filt
         "discussions": discussions,
         "trends": trend_rows,
         "neighborhoods": hoods,
-        "raw_data": community.discussion_view(posts),
+        "raw_data": discussions,
     }
 
 
@@ -114,14 +95,14 @@ def analytics_export_job(spark: SparkSession, tables_dir: str, format_name: str
     posts = read_table(spark, tables_dir, "community_content").persist()
     sections = report_sections(posts, read_table(spark, tables_dir, "listings"), as_of, filters)
     folder = out_dir or run_folder(spark, "analytics_export")
-    location = re.sub(r"[^a-z0-9]+", "-", filters.get("location", "all-locations").lower()).strip("-") or "all"
-    period = re.sub(r"[^a-z0-9]+", "-", filters.get("date_range", "current-view").lower()).strip("-") or "all"
-    bundle = f"community-report-{location}-{period}.{format_name}"
+    parts = [slug_ascii(fold_ascii(F.lit(filters.get(key) or default)), "-")
+             for key, default in (("location", "all locations"), ("date_range", "current view"))]
+    bundle = spark.range(1).select(F.concat_ws("-", F.lit("community-report"), *parts)).first()[0] + f".{format_name}"
     entries = []
     for name, df in sections.items():
         path = f"{folder}/{bundle}/{name}"
         if format_name == "csv":
-            write_csv(df, path, bom=True, single_file=name != "raw_data")
+            write_csv(df, path, bom=True, single_file=name not in ("discussions", "raw_data"))
             back = spark.read.option("header", True).csv(path)
         else:
             write_json(df, path)

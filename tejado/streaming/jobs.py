@@ -49,19 +49,16 @@ def topic_mentions_stream(spark: SparkSession, posts_path: str, out_dir: str, ch
     table = f"{out_dir}/topic_mentions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if snapshots.exists(spark, snapshots.version_path(table, batch_id)):
-            return
         counts = (batch.filter(F.col("published_at").isNotNull())
                   .select(F.to_date("published_at").alias("date"), F.explode(topics(F.col("extracted_keywords"))).alias("topic"))
                   .groupBy("date", "topic").agg(F.count(F.lit(1)).alias("mentions")))
         empty = spark.createDataFrame([], "date date, topic string, mentions bigint")
         prev = snapshots.read_latest(spark, table, empty, before=batch_id)
         merged = prev.unionByName(counts).groupBy("date", "topic").agg(F.sum("mentions").cast("bigint").alias("mentions"))
-        merged.write.parquet(snapshots.version_path(table, batch_id))
+        snapshots.write_batch(spark, table, batch_id, lambda: merged)
 
     _run(_stream(spark, posts_path, schema, max_files), handle, checkpoint)
-    path = snapshots.latest(spark, table)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], "date date, topic string, mentions bigint")
+    return snapshots.read_latest(spark, table, spark.createDataFrame([], "date date, topic string, mentions bigint"))
 
 
 def incremental_alerts(spark: SparkSession, listings_path: str, watch_lists: DataFrame, stored_alerts: DataFrame,
@@ -77,16 +74,13 @@ def incremental_alerts(spark: SparkSession, listings_path: str, watch_lists: Dat
     alert_schema = "keyword string, property_id bigint, source_name string, status string, notes string"
 
     def raised_so_far(before: int) -> DataFrame:
-        parts = [snapshots.version_path(table, v) for v in snapshots.committed_versions(spark, table) if v < before]
+        parts = snapshots.batch_paths(spark, table, before)
         return spark.read.parquet(*parts) if parts else spark.createDataFrame([], alert_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if snapshots.exists(spark, snapshots.version_path(table, batch_id)):
-            return
         known = stored_alerts.select("keyword", "property_id", "source_name", "status", "notes").unionByName(
             raised_so_far(batch_id))
-        new = operations.new_alerts(watch_lists, batch, known)
-        new.write.parquet(snapshots.version_path(table, batch_id))
+        snapshots.write_batch(spark, table, batch_id, lambda: operations.new_alerts(watch_lists, batch, known))
 
     _run(_stream(spark, listings_path, schema, max_files), handle, checkpoint)
     return raised_so_far(10 ** 12)
@@ -105,8 +99,6 @@ def incremental_ingest(spark: SparkSession, records_path: str, feed_sources: Dat
     lt, pt = f"{out_dir}/listings", f"{out_dir}/community_content"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if snapshots.exists(spark, snapshots.version_path(pt, batch_id)):
-            return
         new_l = ingest.dedupe_normalized(ingest.normalize_listings(batch, feed_sources, as_of), "listing_id")
         new_p = ingest.dedupe_normalized(ingest.normalize_community(batch, feed_sources, as_of), "content_id")
         prev_l = snapshots.read_latest(spark, lt, stored_listings.select(*LISTING_COLUMNS), before=batch_id)
@@ -114,9 +106,9 @@ def incremental_ingest(spark: SparkSession, records_path: str, feed_sources: Dat
         update = [c for c in LISTING_FIELDS if c not in ("source_name", "listing_id", "created_at")]
         merged_l = keyed_upsert(prev_l, new_l.select(*LISTING_FIELDS, *ingest.ORDER), ["source_name", "listing_id"],
                                 update, ingest.ORDER, id_col="id").select(*LISTING_COLUMNS)
-        merged_l.write.parquet(snapshots.version_path(lt, batch_id))
+        snapshots.write_batch(spark, lt, batch_id, lambda: merged_l)
         merged_p = loads.community_load(prev_p, new_p, as_of)
-        merged_p.write.parquet(snapshots.version_path(pt, batch_id))
+        snapshots.write_batch(spark, pt, batch_id, lambda: merged_p)
 
     _run(_stream(spark, records_path, schema, max_files), handle, checkpoint)
     return {"listings": snapshots.read_latest(spark, lt, stored_listings),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,38 +13,37 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids with a complete snapshot (``v=<id>/_SUCCESS``) under ``table_dir``."""
+def _committed(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Folder of each batch that was written to its end (it holds ``_SUCCESS``), by batch id."""
     fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
+    found = {}
+    for status in fs.listStatus(p) if fs.exists(p) else ():
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        if name.startswith("batch-") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.setdefault(int(name.split("-")[1]), f"{table_dir}/{name}")
+    return found
+
 
+def write_batch(spark: SparkSession, table_dir: str, batch_id: int, make) -> None:
+    """Write what ``make()`` returns as the batch's snapshot, unless a complete one exists.
 
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/v={batch_id}"
+    Every attempt has a folder of its own, so what an interrupted one left
+    is neither read nor in the way.
+    """
+    if batch_id not in _committed(spark, table_dir):
+        make().write.parquet(f"{table_dir}/batch-{batch_id}-{uuid.uuid4().hex}")
 
 
-def latest(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    return version_path(table_dir, versions[-1]) if versions else None
+def batch_paths(spark: SparkSession, table_dir: str, before: int | None = None) -> list[str]:
+    """Folders of the complete batches, oldest first."""
+    return [path for batch, path in sorted(_committed(spark, table_dir).items()) if before is None or batch < before]
 
 
 def read_latest(spark: SparkSession, table_dir: str, fallback: DataFrame, before: int | None = None) -> DataFrame:
-    path = latest(spark, table_dir, before)
-    return spark.read.parquet(path) if path else fallback
+    paths = batch_paths(spark, table_dir, before)
+    return spark.read.parquet(paths[-1]) if paths else fallback

@@ -122,7 +122,9 @@ def test_report_slugs(spark):
     got = {r.state: r.stem for r in market.report_slugs(listings(spark, rows), 3_000_000, 15_000_000).collect()}
     assert got == {"Río Verde": "market_dashboard_rio_verde_3m_15m", "": "market_dashboard_all_states_3m_15m",
                    "¡!": "market_dashboard_all_3m_15m"}
-    assert market.price_slug(999.5) == "999_5" and market.price_slug(0) == "0_0" and market.price_slug(2500000) == "2500k"
+    amounts = spark.createDataFrame([(999.5,), (0.0,), (2_500_000.0,), (1_234_567.25,), (None,)], "a double")
+    assert [r[0] for r in amounts.select(market.amount_label(F.col("a"))).collect()] == [
+        "999_5", "0_0", "2500k", "1234567_25", "any"]
 
 
 def test_facets_and_mix(spark):

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tejado.operators import insights, ordering
+from tejado.operators import insights, operations, ordering
 from tejado.plans import analytics_jobs, ingest_jobs, insight_jobs
 
 
@@ -17,7 +17,7 @@ def tables_dir(request, data_root):
 
 
 def _like_regex(keyword):
-    out, i, k = [], 0, keyword.lower()
+    out, i, k = [], 0, f"%{keyword}%".lower()
     while i < len(k):
         ch = k[i]
         if ch == "\\" and i + 1 < len(k):
@@ -26,7 +26,7 @@ def _like_regex(keyword):
             continue
         out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
         i += 1
-    return re.compile("^.*" + "".join(out) + ".*$", re.S)
+    return re.compile("^" + "".join(out) + "$", re.S)
 
 
 def _keywords(tables_dir):
@@ -158,3 +158,28 @@ def test_ordering_helpers(spark):
     for g in med:
         vals = pd.Series([r[2] for r in rows if r[1] == g])
         assert med[g] == pytest.approx(vals.median())
+
+
+def test_keyword_ending_in_a_backslash_needs_a_per_cent_sign(spark):
+    lists = spark.createDataFrame([(1, "abc\\")], "list_id long, entered_text string")
+    rows = [(1, "s", "x", "zabc%"), (2, "s", "x", "abc\\"), (3, "s", "x", "abc% off")]
+    listings = spark.createDataFrame(rows, "id long, source_name string, title string, description string")
+    assert [r.property_id for r in operations.keyword_matches(lists, listings).collect()] == [1]
+
+
+@pytest.mark.parametrize("merge", ["true", "false"])
+def test_positions_are_exact_over_many_partitions(spark, merge):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+    try:
+        n = 400_000
+        df = spark.range(0, n, 1, 40).select("id", (F.col("id") % 7).alias("g"), F.xxhash64("id").alias("v"),
+                                             F.repeat(F.lit("wide"), 30).alias("text"))
+        got = ordering.global_position(df, [F.asc("v"), F.asc("id")])
+        assert tuple(got.agg(F.count("id"), F.count_distinct("position"), F.min("position"), F.max("position")).first()) == (n, n, 1, n)
+        ranks = ordering.rank_within(df, ["g"], [F.asc("v"), F.asc("id")]).groupBy("g").agg(
+            F.count("id").alias("n"), F.count_distinct("rank").alias("d"), F.max("rank").alias("m"))
+        assert ranks.filter("n = d and n = m").count() == 7
+        sums = ordering.prefix_sum(df.withColumn("one", F.lit(1)), "id", "one", "s")
+        assert sums.filter("s <> id + 1").count() == 0 and sums.count() == n
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -76,3 +76,12 @@ def test_ingest_stream_restart(spark, sf001, tmp_path):
     # Stored listings keep their ids.
     kept = l2.join(listings.select("id", "source_name", "listing_id"), ["id", "source_name", "listing_id"]).count()
     assert kept == listings.count()
+
+
+def test_half_written_batch_is_done_again(spark, sf0001, tmp_path):
+    out, posts = str(tmp_path / "out"), f"{sf0001}/community_content.parquet"
+    expected = sorted(map(tuple, jobs.topic_mentions_stream(spark, posts, str(tmp_path / "whole"), str(tmp_path / "a")).collect()))
+    # What a run leaves that stopped while writing its first batch: files, but no mark of success.
+    (tmp_path / "out" / "topic_mentions" / "batch-0-stopped" / "_temporary").mkdir(parents=True)
+    got = jobs.topic_mentions_stream(spark, posts, out, str(tmp_path / "b"))
+    assert expected and sorted(map(tuple, got.collect())) == expected
