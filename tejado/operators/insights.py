@@ -4,12 +4,14 @@ cross-portal duplicates, approximate aggregates and exports."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tejado.functions.numbers import PRICE_BANDS, TOP_BAND, price_band
+from tejado.functions.sentiment import is_negative, is_positive, net_sentiment
 from tejado.functions.text import redact_long_digits
 from tejado.operators.loads import type_listings
 from tejado.operators.ordering import exact_median, global_position, prefix_sum
@@ -244,3 +246,76 @@ def compliant_listings(listings: DataFrame, feed_sources: DataFrame) -> DataFram
     kept = listings.join(F.broadcast(allowed), "source_name", "left_semi")
     return kept.select(*[redact_long_digits(F.col(c)).alias(c) if c in ("title", "description", "address") else F.col(c)
                          for c in EXPORT_COLUMNS])
+
+
+def price_history(listings: DataFrame, batch: DataFrame, as_of: datetime) -> DataFrame:
+    """Each listing's price at every load that holds it, with the change from the load before.
+
+    The stored row comes first, then the batches in order.  Of several rows
+    for a listing in one load the last counts, so a listing's history is
+    never longer than the number of loads.
+    """
+    key = ["source_name", "listing_id"]
+    first = listings.groupBy(*key).agg(F.max_by("price", "id").alias("price")).withColumn(
+        "batch_id", F.lit(None).cast("int"))
+    later = type_listings(batch, as_of).groupBy(*key, "batch_id").agg(F.max_by("price", "row_seq").alias("price"))
+    order = Window.partitionBy(*key).orderBy(F.asc_nulls_first("batch_id"))
+    change = (F.col("price") - F.col("previous_price")).cast("double") / F.col("previous_price").cast("double") * 100
+    return (first.unionByName(later).withColumn("seq", F.row_number().over(order))
+            .withColumn("previous_price", F.lag("price").over(order))
+            .select(*key, "seq", F.col("batch_id").cast("int").alias("batch_id"), "price", "previous_price",
+                    F.when(F.col("previous_price") > 0, change).alias("change_pct")))
+
+
+def absorption_rate(listings: DataFrame) -> DataFrame:
+    """Per place and month, how many of the listings on the market were sold or withdrawn."""
+    start, end = F.to_date("created_at"), F.to_date("last_seen_at")
+    last_month = F.trunc(end, "month")
+    months = F.when(start <= end, F.sequence(F.trunc(start, "month"), last_month, F.expr("INTERVAL 1 MONTH")))
+    gone = F.coalesce(F.lower(F.trim("listing_status")).isin("sold", "withdrawn"), F.lit(False))
+    spans = listings.select("state", "municipality", F.when(gone, last_month).alias("left_in"),
+                            F.explode(months).alias("month"))
+    return (spans.groupBy("state", "municipality", "month")
+            .agg(F.count(F.lit(1)).alias("on_market"),
+                 F.count_if(F.col("left_in") == F.col("month")).alias("sold_or_withdrawn"))
+            .withColumn("absorption_rate", F.col("sold_or_withdrawn") / F.col("on_market")))
+
+
+def municipality_geojson(listings: DataFrame) -> DataFrame:
+    """Centre, number of listings and GeoJSON feature of each municipality; no geometry without located listings."""
+    located = (F.col("latitude") + F.col("longitude")).isNotNull() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+    means = [F.avg(F.when(located, F.col(c).cast("double"))).alias(c) for c in ("latitude", "longitude")]
+    places = listings.filter("municipality <> ''").groupBy("state", "municipality").agg(
+        *means, F.count(F.lit(1)).alias("listings"))
+    point = F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates"))
+    feature = F.struct(F.lit("Feature").alias("type"), F.when(F.col("latitude").isNotNull(), point).alias("geometry"),
+                       F.struct("state", "municipality", "listings").alias("properties"))
+    return places.withColumn("feature", F.to_json(feature, {"ignoreNullFields": "false"}))
+
+
+def territory_dossier(listings: DataFrame, posts: DataFrame, as_of: date, days: int = 14) -> DataFrame:
+    """Market brief of every neighbourhood: price bands, days on market, recent sentiment and housing programs.
+
+    Days on market have few distinct values, so their exact quartiles are
+    counted per value.
+    """
+    place = ["municipality", "colonia"]
+    bands = zip(("below_2m", "from_2m", "from_5m", "from_10m", "from_20m"), [b for _, b in PRICE_BANDS] + [TOP_BAND])
+    dom = F.datediff(F.to_date("last_seen_at"), F.to_date("created_at"))
+    market = listings.filter("municipality <> '' and colonia <> ''").groupBy(*place).agg(
+        F.count(F.lit(1)).alias("listings"),
+        *[F.count_if(price_band(F.col("price")) == label).alias(name) for name, label in bands],
+        F.percentile(F.when(dom >= 0, dom), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("dom"))
+    day, last = F.to_date("published_at"), F.lit(as_of).cast("date")
+    recent = posts.filter((day > F.date_sub(last, days)) & (day <= last)).withColumnRenamed("neighborhood", "colonia")
+    mood = recent.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(is_positive(F.col("sentiment"))).alias("positive"),
+        F.count_if(is_negative(F.col("sentiment"))).alias("negative"))
+    programs = (recent.select(*place, F.explode("housing_program_references").alias("program")).filter("program <> ''")
+                .groupBy(*place).agg(F.array_sort(F.collect_set("program")).alias("programs")))
+    return (market.join(mood, place, "left").join(programs, place, "left").select(
+        *place, "listings", "below_2m", "from_2m", "from_5m", "from_10m", "from_20m",
+        F.col("dom")[0].alias("dom_q1"), F.col("dom")[1].alias("dom_median"), F.col("dom")[2].alias("dom_q3"),
+        F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
+        net_sentiment(F.col("positive"), F.col("negative"), F.col("posts")).alias("net_sentiment"),
+        F.coalesce("programs", F.array().cast("array<string>")).alias("programs")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,39 @@ def contract_validation(listings: DataFrame) -> DataFrame:
     return j.select("id", errors.alias("errors")).filter(F.size("errors") > 0)
 
 
+CONTENT_TYPES = ("forum_posts", "questions_answers", "discussions", "comments", "public_social_posts",
+                 "public_video_comments", "articles", "community_discussions", "housing_program_questions",
+                 "real_estate_investment_discussions", "community_discussion")
+MAX_LENGTHS = {255: ("content_id", "source_key", "source_name", "author_display_name", "discussion_id", "comment_id",
+                     "state", "municipality", "neighborhood"),
+               100: ("source_type", "platform", "content_type", "property_type"),
+               50: ("sentiment", "legal_status"), 20: ("language",)}
+
+
+def post_validation(posts: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """Posts breaking the post contract, with every broken rule named in a fixed order."""
+    repeated = (posts.groupBy("source_name", "content_id").count().filter("count > 1")
+                .select("source_name", "content_id", F.lit(True).alias("_repeated")))
+    known = feed_sources.select(registry_key(F.col("source_key"), F.col("source_name")).alias("source_key"),
+                                F.lit(True).alias("_known")).distinct()
+    rows = posts.join(repeated, ["source_name", "content_id"], "left").join(F.broadcast(known), "source_key", "left")
+
+    def blank(c):
+        return F.trim(F.coalesce(F.col(c), F.lit(""))) == ""
+
+    too_long = [F.coalesce(F.char_length(c) > size, F.lit(False)) for size, names in MAX_LENGTHS.items() for c in names]
+    rules = [(f"{c}_required", blank(c)) for c in ("content_id", "source_key", "source_name", "source_type", "platform")]
+    rules += [
+        ("crawl_timestamp_required", F.col("crawl_timestamp").isNull()),
+        ("content_type_allowed", ~F.col("content_type").isin(*CONTENT_TYPES)),
+        ("key_not_unique", F.col("_repeated")),
+        ("source_key_unknown", ~blank("source_key") & F.col("_known").isNull()),
+        ("too_long", reduce(or_, too_long)),
+    ]
+    errors = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
+    return rows.select("id", errors.alias("errors")).filter(F.size("errors") > 0)
+
+
 def referential_cleanup(listings: DataFrame, followups: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(follow-ups of existing listings, alerts with gone listings detached)."""
     ids = listings.select(F.col("id").alias("_lid")).distinct()

@@ -170,3 +170,8 @@ def table_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_counts(read_table(spark, tables_dir, "listings"),
                                 read_table(spark, tables_dir, "community_content"),
                                 read_table(spark, tables_dir, "feed_sources"))
+
+
+def post_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.post_validation(read_table(spark, tables_dir, "community_content"),
+                                   read_table(spark, tables_dir, "feed_sources"))

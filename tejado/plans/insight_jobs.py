@@ -66,6 +66,35 @@ def listing_geojson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.listing_geojson(_t(spark, tables_dir, "listings"))
 
 
+def price_history_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return insights.price_history(_t(spark, tables_dir, "listings"), _t(spark, tables_dir, "listing_batches"), as_of)
+
+
+def absorption_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.absorption_rate(_t(spark, tables_dir, "listings"))
+
+
+def municipality_geojson_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all municipalities as one GeoJSON feature collection, and return them."""
+    rows = insights.municipality_geojson(_t(spark, tables_dir, "listings"))
+    path = write_outputs(spark, "municipality_geojson", {"municipalities": rows}, out_dir)["municipalities"]
+    written = spark.read.parquet(path)
+    # A country has a few thousand municipalities, so the collection is one line of text.
+    features = F.array_sort(F.collect_list("feature"))
+    written.select("feature").agg(F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join(features, ","),
+                                           F.lit("]}"))).write.text(f"{path}_geojson")
+    return written
+
+
+def territory_dossier_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the brief of every neighbourhood with its update time, and return the briefs."""
+    rows = insights.territory_dossier(_t(spark, tables_dir, "listings"), _t(spark, tables_dir, "community_content"), as_of)
+    dated = rows.withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))
+    paths = write_outputs(spark, "territory_dossier", {"territory_dossiers": dated}, out_dir)
+    return spark.read.parquet(paths["territory_dossiers"]).drop("updated_at")
+
+
 def topic_clusters_job(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     return topics.topic_clusters(_t(spark, tables_dir, "community_content"), k)
 

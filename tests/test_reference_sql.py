@@ -35,6 +35,9 @@ JOBS = {
     "price_per_m2": insight_jobs.price_per_m2_job,
     "listing_followups": analytics_jobs.listing_followups_job,
     "contract_validation": ingest_jobs.contract_validation_job,
+    "absorption_rate": insight_jobs.absorption_rate_job,
+    "territory_dossier": insight_jobs.territory_dossier_job,
+    "post_validation": ingest_jobs.post_validation_job,
 }
 
 
