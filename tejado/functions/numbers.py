@@ -60,10 +60,6 @@ def mean_half_up(c: Column, scale: int = 2, out: str = "decimal(18,2)") -> Colum
     return F.round(F.sum(c) / F.count(c), scale).cast(out)
 
 
-def round_half_even(c: Column, scale: int) -> Column:
-    return F.bround(c, scale)
-
-
 def int_div(a: Column, b: Column) -> Column:
     """Exact integer division (SQL ``div``), also for decimals."""
     return F.call_function("div", a, b)

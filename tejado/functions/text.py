@@ -40,19 +40,6 @@ def file_key(source_file: Column) -> Column:
     return F.regexp_replace(source_file, r"\.json$", "")
 
 
-def like_pattern(keyword: Column) -> Column:
-    """lower('%' + keyword + '%') as a LIKE pattern with backslash escapes.
-
-    A backslash before a wildcard or a backslash escapes it; before any other
-    character it stands for that character, so it is dropped here (Spark
-    refuses such an escape).  A trailing lone backslash is a literal one.
-    """
-    k = F.lower(keyword)
-    k = F.regexp_replace(k, r"\\([^%_\\])", "$1")
-    k = F.regexp_replace(k, r"(^|[^\\])((\\\\)*)\\$", "$1$2\\\\\\\\")
-    return F.concat(F.lit("%"), k, F.lit("%"))
-
-
 def redact_long_digits(c: Column) -> Column:
     """Replace runs of seven or more digits, with single spaces, dots or dashes between, by '[redacted]'."""
     return F.regexp_replace(c, r"\d(?:[ .\-]?\d){6,}", "[redacted]")

@@ -147,14 +147,13 @@ def inventory_trend(listings: DataFrame) -> DataFrame:
 
 
 def days_on_market(listings: DataFrame) -> DataFrame:
+    """Median and mean days between first and last sighting per place; the median counts rows per number of days."""
     dom = F.datediff(F.to_date("last_seen_at"), F.to_date("created_at"))
-    kept = listings.select("id", "state", "municipality", "listing_status", dom.alias("dom")).filter(F.col("dom") >= 0)
-    stats = kept.groupBy("state", "municipality").agg(
-        F.count(F.lit(1)).alias("listings"), F.avg("dom").alias("mean_dom"),
+    kept = listings.select("state", "municipality", "listing_status", dom.alias("dom")).filter(F.col("dom") >= 0)
+    return kept.groupBy("state", "municipality").agg(
+        F.count(F.lit(1)).alias("listings"), F.percentile("dom", F.lit(0.5)).alias("median_dom"),
+        F.avg("dom").alias("mean_dom"),
         F.count_if(F.lower(F.trim(F.col("listing_status"))).isin("sold", "withdrawn")).alias("sold_or_withdrawn"))
-    med = exact_median(kept, ["state", "municipality"], "dom", "id")
-    return _with_median(stats, med, ["state", "municipality"]).select(
-        "state", "municipality", "listings", F.col("median").alias("median_dom"), "mean_dom", "sold_or_withdrawn")
 
 
 def price_heatmap(listings: DataFrame, cell: float = 0.01) -> DataFrame:

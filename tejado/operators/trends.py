@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tejado.functions.sentiment import is_negative, is_positive, net_sentiment, topics
 from tejado.operators.filters import period_filter
-from tejado.operators.ordering import global_position
+from tejado.operators.ordering import global_position, rank_within
 
 DEFAULT_DAY = date(2026, 12, 31)
 # transaction_context values (trimmed, lower-cased) and the intent they mean.
@@ -99,17 +99,18 @@ def intent_concerns(posts: DataFrame) -> DataFrame:
 
 
 def concern_share(posts: DataFrame) -> DataFrame:
-    """Each concern's percentage of its intent's total (window over the small aggregated result)."""
+    """Each concern's percentage of its intent's total; the totals are one row for each of the few intents."""
     c = intent_concerns(posts)
-    total = F.sum("count").over(Window.partitionBy("intent"))
-    return c.select("intent", F.col("topic").alias("concern"), "count", (F.col("count") / total * 100).alias("percentage"))
+    totals = c.groupBy("intent").agg(F.sum("count").alias("total"))
+    return c.join(F.broadcast(totals), "intent").select(
+        "intent", F.col("topic").alias("concern"), "count", (F.col("count") / F.col("total") * 100).alias("percentage"))
 
 
 def concerns_by_intent(posts: DataFrame) -> DataFrame:
     """Concerns ranked by count within buying, selling and renting."""
     c = intent_concerns(posts).filter(F.col("intent").isin("buying", "selling", "renting"))
-    w = Window.partitionBy("intent").orderBy(F.desc("count"), F.asc("topic"))
-    return c.select("intent", F.row_number().over(w).cast("int").alias("rank"), F.col("topic").alias("concern"), "count")
+    ranked = rank_within(c, ["intent"], [F.desc("count"), F.asc("topic")])
+    return ranked.select("intent", F.col("rank").cast("int").alias("rank"), F.col("topic").alias("concern"), "count")
 
 
 def _place(col="municipality"):
