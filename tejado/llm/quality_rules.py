@@ -27,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # How far beyond its quartiles a language's band reaches, in distances between them.
-BAND_WIDTH = 10.0
+BAND_WIDTH = 7.0
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -67,13 +67,12 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Before a text stand code-0 characters, so no n-gram crosses texts.
     """
     start = "\0" * (ORDER - 1)
-    lower = [t.lower() for t in texts]
-    points = np.frombuffer((start + start.join(lower)).encode("utf-32-le"), "<u4")
+    points = np.frombuffer((start + start.join(texts)).encode("utf-32-le"), "<u4")
     codes = FOLD[points & 0xFFFF]
     keys = codes[ORDER - 1:].copy()
     for back in range(1, ORDER):
         keys |= codes[ORDER - 1 - back:len(codes) - back] << (CODE_BITS * back)
-    lengths = np.fromiter(map(len, lower), np.int64, len(lower))
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(lengths + ORDER - 1) - (ORDER - 1)
     inside = np.ones(len(keys), bool)
     for gap in range(ORDER - 1):
