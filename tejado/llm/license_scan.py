@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tejado.llm.common import join_side, lower_ascii, row_key, stored
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SENTENCE_END = r"\n+|(?<=[.!?;])\s+"
+# Published notices are wrapped, so a single line break doesn't end a sentence.
+SENTENCE_END = r"\n\s*\n|(?<=[.!?;])\s+"
 MIN_PERCENT = 80
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
