@@ -53,8 +53,8 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
         if not chosen or not stem.startswith(chosen[-1]):
             chosen.append(stem)
     whole = [w for (w,) in counts.filter(good).select("word").collect()]
-    starts = tuple(chosen)
-    return sorted([f"{s}*" for s in chosen] + [w for w in whole if not w.startswith(starts)])
+    # Words with a learned beginning stay, so that misspellings of their ends are found too.
+    return sorted([f"{s}*" for s in chosen] + whole)
 
 
 class Lexicon:
@@ -75,14 +75,29 @@ class Lexicon:
                 half = len(term) // 2
                 for size in range(len(term) - 1, len(term) + 2):
                     self.halves.setdefault(size, set()).update({(0, term[:half]), (half - len(term), term[half:])})
+        self.stem_halves: set[tuple[int, str]] = set()
+        for stem in self.stems:
+            if len(stem) >= FUZZY_LETTERS:
+                node = self.trie
+                for letter in stem:
+                    node = node.setdefault(letter, {})
+                node["*"] = stem
+                half = len(stem) // 2
+                self.stem_halves |= {(0, stem[:half]), *((half + shift, stem[half:]) for shift in (-1, 0, 1))}
+        self.stem_parts = sorted({(start, len(half)) for start, half in self.stem_halves})
         self.parts = {size: sorted({(start, len(half)) for start, half in halves})
                       for size, halves in self.halves.items()}
         self.known: dict[str, int] = {}
 
     def near(self, word: str) -> bool:
-        """Whether a term is one edit away: a letter changed, added or dropped."""
+        """Whether a term is one edit away: a letter changed, added or dropped.
+
+        In a beginning of words the edit must lie before its last letter, or
+        every word that shares the letters before that one would be a hit.
+        """
         halves = self.halves.get(len(word), ())
-        if not any((start, word[start:][:size]) in halves for start, size in self.parts.get(len(word), ())):
+        if not any((start, word[start:][:size]) in halves for start, size in self.parts.get(len(word), ())) \
+                and not any((start, word[start:start + size]) in self.stem_halves for start, size in self.stem_parts):
             return False
         size = len(word)
 
@@ -90,6 +105,8 @@ class Lexicon:
             """The state after the one allowed edit: only the rest of the word itself leads on."""
             while node is not None and at < size:
                 node, at = node.get(word[at]), at + 1
+                if node is not None and "*" in node:
+                    return True
             return node is not None and "" in node
 
         node, at = self.trie, 0
@@ -97,7 +114,7 @@ class Lexicon:
             if at < size and rest_matches(node, at + 1):  # a letter too many
                 return True
             for letter, child in node.items():
-                if letter and (rest_matches(child, at) or at < size and rest_matches(child, at + 1)):
+                if letter not in ("", "*") and (rest_matches(child, at) or at < size and rest_matches(child, at + 1)):
                     return True
             node, at = (node.get(word[at]), at + 1) if at < size else (None, at)
         return False
