@@ -1,7 +1,8 @@
 """Filter page captures by the list entries that were active when each page was fetched.
 
-A dated entry puts a host on a list or takes it off.  The entries of one
-host become validity intervals, each ending where the next begins.  A
+A dated entry puts a host on a category's list or takes it off.  The entries
+of one host and category become validity intervals, each ending where the
+next begins.  A
 capture is blocked if, at its fetch time, an interval of its host or of a
 parent domain says so.
 """
@@ -37,26 +38,26 @@ def host_and_parents(host: Column) -> Column:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``host, category, valid_from, valid_to`` while a host is listed.
 
-    ``entries`` has ``host, category, listed`` (false takes the host off) and
-    ``changed_at``.  Of entries with the same host and time, one that lists
-    it wins, then the smaller category.  Entries without host or time are
+    ``entries`` has ``host, category, listed`` (false takes the host off
+    that category's list) and ``changed_at``.  Of entries with the same host,
+    category and time, one that lists it wins.  Entries without host or time are
     left out, as they never become active.
     """
     dated = (entries.filter("host is not null and changed_at is not null")
-             .groupBy(F.lower("host").alias("host"), "changed_at")
-             .agg(F.min(F.struct((~F.coalesce("listed", F.lit(False))).alias("off"), "category")).alias("e")))
-    following = F.lead("changed_at").over(Window.partitionBy("host").orderBy("changed_at"))
-    return (dated.withColumn("valid_to", following).filter("not e.off")
-            .select("host", "e.category", F.col("changed_at").alias("valid_from"), "valid_to"))
+             .groupBy(F.lower("host").alias("host"), "category", "changed_at")
+             .agg(F.max(F.coalesce("listed", F.lit(False))).alias("on")))
+    following = F.lead("changed_at").over(Window.partitionBy("host", "category").orderBy("changed_at"))
+    return (dated.withColumn("valid_to", following).filter("on")
+            .select("host", "category", F.col("changed_at").alias("valid_from"), "valid_to"))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "page_id", url: str = "url",
                    fetched_at: str = "fetched_at") -> DataFrame:
     """Verdict on every capture: ``id, url, host, fetched_at, blocked, matched_host, category``.
 
-    An entry counts from its time on, until the next entry of the same host.
-    The most specific host on the list gives ``matched_host`` and its
-    category.  A capture without host or fetch time isn't blocked.  Repeated
+    An entry counts from its time on, until the next of the same host
+    and category.  The most specific listed host gives ``matched_host`` and its
+    smallest category.  A capture without host or fetch time isn't blocked.  Repeated
     rows are judged alike.
 
     Captures are first reduced to distinct hosts and months, which find their
@@ -83,7 +84,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     times = seen.select("host", "month", "fetched_at").distinct()
     hits = stored(times.join(rules, ["host", "month"]).filter(active).groupBy("host", "fetched_at").agg(
-        F.max(F.struct(F.length("matched_host"), "matched_host", "category")).alias("hit")), "url_filters")
+        F.min(F.struct(-F.length("matched_host"), "matched_host", "category")).alias("hit")), "url_filters")
     return (seen.join(hits, ["host", "fetched_at"], "left")
             .select("id", "url", "host", "fetched_at", F.col("hit").isNotNull().alias("blocked"),
                     "hit.matched_host", "hit.category"))

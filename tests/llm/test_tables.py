@@ -57,3 +57,14 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert got == {1: no, 2: (True, "bad.org", "spam"), 3: no, 4: (True, "bad.org", "malware"),
                    5: (True, "x.bad.org", "adult"), 6: no, 7: no, 8: no, 9: no}
     assert judge_captures(captures.limit(0), entries).count() == 0
+
+
+def test_lists_of_other_categories_leave_an_entry_active(spark):
+    entries = spark.createDataFrame(
+        [("bad.org", "spam", True, datetime(2024, 1, 1)), ("bad.org", "malware", True, datetime(2024, 3, 1)),
+         ("bad.org", "malware", False, datetime(2024, 5, 1))],
+        "host string, category string, listed boolean, changed_at timestamp")
+    captures = spark.createDataFrame([(m, "http://bad.org/", datetime(2024, m, 2)) for m in (2, 4, 6)],
+                                     "page_id long, url string, fetched_at timestamp")
+    got = {r.id: r.category for r in judge_captures(captures, entries).collect()}
+    assert got == {2: "spam", 4: "malware", 6: "spam"}
