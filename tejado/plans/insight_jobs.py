@@ -75,14 +75,11 @@ def absorption_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_geojson_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all municipalities as one GeoJSON feature collection, and return them."""
+    """Write all municipalities as newline-delimited GeoJSON features, and return them."""
     rows = insights.municipality_geojson(_t(spark, tables_dir, "listings"))
     path = write_outputs(spark, "municipality_geojson", {"municipalities": rows}, out_dir)["municipalities"]
     written = spark.read.parquet(path)
-    # A country has a few thousand municipalities, so the collection is one line of text.
-    features = F.array_sort(F.collect_list("feature"))
-    written.select("feature").agg(F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join(features, ","),
-                                           F.lit("]}"))).write.text(f"{path}_geojson")
+    written.select("feature").write.text(f"{path}_geojson")
     return written
 
 
