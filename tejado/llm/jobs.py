@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejado.llm import (bpe, html_extraction, license_scan, line_dedup, mixing, near_dedup, neighbours,
-                        quality_rules, toxicity)
+                        quality_rules, rank_bpe, toxicity, whitening)
 from tejado.llm.common import with_library
 from tejado.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def quality_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,3 +74,20 @@ def neighbours_job(spark: SparkSession, tables: str) -> DataFrame:
     """Five nearest vectors of every fiftieth vector."""
     return neighbours.nearest_neighbours(read_table(spark, tables, "embeddings"), lambda key: key % 50 == 0) \
         .withColumnRenamed("id", "vec_id")
+
+
+def whitening_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's places along the main components, one row for each component."""
+    whitened = whitening.whiten(read_table(spark, tables, "embeddings"))
+    places = whitened.select("*", F.posexplode("whitened").alias("at", "place"))
+    return places.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation",
+                         F.col("place").alias("whitened"), F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def rank_tokens_job(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
+    """Token count of every document by a file of ranks, with digests of its tokens and of the bytes decoded from them."""
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    _, _, encode_and_decode = rank_bpe.codec_functions(with_library(spark), path)
+    encoded = read_table(spark, tables, "documents").select("doc_id", encode_and_decode("text").alias("text"))
+    return encoded.select("doc_id", (F.length("text.tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("text.tokens", 256).alias("ids_sha256"), F.sha2("text.decoded", 256).alias("decoded_sha256"))
