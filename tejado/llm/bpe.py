@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# Splits text into contractions, words, numbers, other signs and white space, each with its leading space.
-PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words whose tokens a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+from tejado.llm.pretokens import split_words
+
+# Memory for the words and pairs that a Python worker remembers before it starts anew, and about what a word needs
+# besides its characters.
+REMEMBERED_BYTES = 96 * 1024 * 1024
+WORD_BYTES = 200
 # Bytes from which a word's merges are kept in a queue.
 LONG_WORD = 200
 # Characters encoded together.
@@ -82,10 +84,14 @@ class PairCodec:
         self.bytes_of = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in added.items()}
         self.split_added = regex.compile(
             "(" + "|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True)) + ")") if added else None
-        self.find_words = regex.compile(PRETOKEN).findall
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with no words or pairs remembered."""
         self.good = np.empty(0, np.int64)  # sorted keys of pairs known to stay apart
         self.bad = np.empty(0, np.int64)
-        self.words = {t: _packed([i]) for t, i in added.items()}
+        self.words = {t: _packed([i]) for t, i in self.added.items()}
+        self.held = 0
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding: join the neighbours of lowest rank, leftmost first, until none can be joined."""
@@ -152,7 +158,9 @@ class PairCodec:
         self.bad = np.union1d(self.bad, new[~holds])
         for i in np.unique(owner[np.isin(keys, self.bad)]):
             guesses[i] = self.merge(raw[i])
-        self.words.update(zip(words, map(_packed, guesses)))
+        packed = list(map(_packed, guesses))
+        self.words.update(zip(words, packed))
+        self.held += sum(map(len, words)) + sum(map(len, packed)) + WORD_BYTES * len(words)
 
     def pair_holds(self, left: int, right: int) -> bool:
         """Whether the bytes of the two tokens, merged on their own, give the same tokens."""
@@ -163,9 +171,9 @@ class PairCodec:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         for few in _portions(texts):
             pieces = [self.split_added.split(t) if self.split_added else [t] for t in few]
-            split = [[[p] if p in self.added else self.find_words(p) for p in parts] for parts in pieces]
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words = {t: _packed([i]) for t, i in self.added.items()}
+            split = [[[p] if p in self.added else split_words(p) for p in parts] for parts in pieces]
+            if self.held + self.good.nbytes + self.bad.nbytes > REMEMBERED_BYTES:
+                self.forget()
             words = dict.fromkeys(chain.from_iterable(chain.from_iterable(split)))
             if new := [w for w in words if w not in self.words]:
                 self.learn(new)
@@ -183,12 +191,13 @@ def _codec(vocabulary: str) -> PairCodec:
     return PairCodec(vocabulary)
 
 
-def codec_functions(spark: SparkSession, vocabulary_path: str) -> tuple[Callable, Callable]:
-    """Column functions ``encode(text) -> binary`` and ``decode(binary) -> text`` for one vocabulary file.
+def codec_functions(spark: SparkSession, vocabulary_path: str) -> tuple[Callable, Callable, Callable]:
+    """Column functions for one vocabulary file: ``encode(text)``, ``decode(tokens)`` and ``encode_and_decode(text)``.
 
     The file is read once where the job starts and sent to the executors; a
     vocabulary has a fixed size.  Tokens are packed as little-endian unsigned
-    32-bit integers.  Special tokens written out in a text become those
+    32-bit integers.  The third function returns both, ``tokens`` and
+    ``decoded``, from one Python worker.  Special tokens written out in a text become those
     tokens.  Null and empty texts have no tokens; no tokens decode to an
     empty text.
     """
@@ -205,4 +214,11 @@ def codec_functions(spark: SparkSession, vocabulary_path: str) -> tuple[Callable
         for packed in batches:
             yield pd.Series([codec.decode(p or b"") for p in packed], dtype=object)
 
-    return F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared.value)
+        for texts in batches:
+            tokens = list(codec.encode([t or "" for t in texts]))
+            yield pd.DataFrame({"tokens": tokens, "decoded": list(map(codec.decode, tokens))}, dtype=object)
+
+    return (F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "string"),
+            F.pandas_udf(both, "tokens binary, decoded string"))

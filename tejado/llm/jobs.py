@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,14 @@ def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
 def tokens_job(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its tokens and of the text decoded from them."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    encode, decode = bpe.codec_functions(with_library(spark), path)
-    tokens = read_table(spark, tables, "documents").select("doc_id", encode("text").alias("ids"))
-    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                         F.sha2("ids", 256).alias("ids_sha256"),
-                         F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+    return _token_digests(read_table(spark, tables, "documents"), bpe.codec_functions(with_library(spark), path)[2])
+
+
+def _token_digests(docs: DataFrame, encode_and_decode: Callable) -> DataFrame:
+    encoded = docs.select("doc_id", encode_and_decode("text").alias("text"))
+    return encoded.select("doc_id", (F.length("text.tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("text.tokens", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def repeated_lines_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,7 +91,4 @@ def whitening_job(spark: SparkSession, tables: str) -> DataFrame:
 def rank_tokens_job(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
     """Token count of every document by a file of ranks, with digests of its tokens and of the bytes decoded from them."""
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    _, _, encode_and_decode = rank_bpe.codec_functions(with_library(spark), path)
-    encoded = read_table(spark, tables, "documents").select("doc_id", encode_and_decode("text").alias("text"))
-    return encoded.select("doc_id", (F.length("text.tokens") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("text.tokens", 256).alias("ids_sha256"), F.sha2("text.decoded", 256).alias("decoded_sha256"))
+    return _token_digests(read_table(spark, tables, "documents"), rank_bpe.codec_functions(with_library(spark), path)[2])

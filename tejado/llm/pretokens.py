@@ -30,7 +30,8 @@ def _library_split() -> pre_tokenizers.PreTokenizer:
     return pre_tokenizers.Split(Regex(PATTERN), "isolated")
 
 
-def _words(text: str) -> list[str]:
+def split_words(text: str) -> list[str]:
+    """All words of ``text`` in order, white space included."""
     if text.isascii() or _recent_letters().isdisjoint(text):
         return _find_words(text)
     # The tokenizer libraries follow an older Unicode version, in which such characters are no letters yet.
@@ -47,6 +48,6 @@ def words_by_part(text: str) -> Iterator[list[str]]:
         border = _word_border.search(text, start + PART_CHARS)
         if border is None:
             break
-        yield _words(text[start:border.start()])
+        yield split_words(text[start:border.start()])
         start = border.start()
-    yield _words(text[start:])
+    yield split_words(text[start:])
