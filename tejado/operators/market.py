@@ -12,7 +12,7 @@ from tejado.functions.fold import fold_ascii
 from tejado.functions.numbers import half_up_ratio, mean_half_up, price_band
 from tejado.functions.text import slug_ascii
 from tejado.operators.filters import legal_review, listing_filter, market_filter
-from tejado.operators.ordering import exact_median
+from tejado.operators.ordering import exact_median_overall
 
 LISTING_DETAIL_COLUMNS = [
     "id", "listing_id", "source_name", "source_url", "title", "description", "price", "currency",
@@ -81,11 +81,9 @@ def listing_summary(listings: DataFrame, state: str | None = None, property_type
                     max_price: float | None = None) -> DataFrame:
     """Kept rows, rows needing legal review and the exact interpolated median price."""
     kept = listing_filter(listings, state, property_type, source_name, min_price, max_price)
-    kept = kept.select("id", "price", "legal_status", F.lit(1).alias("_all"))
     counts = kept.agg(F.count(F.lit(1)).alias("total_count"),
                       F.count_if(legal_review(F.col("legal_status"))).alias("legal_review_count"))
-    median = exact_median(kept, ["_all"], "price", "id")
-    return counts.join(F.broadcast(median), F.col("_all") == 1, "left").select(
+    return counts.crossJoin(F.broadcast(exact_median_overall(kept, "price"))).select(
         "total_count", "legal_review_count", F.col("median").alias("median_price"))
 
 

@@ -74,6 +74,20 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, tie: str) ->
     return middle.groupBy(*group_cols).agg(F.avg(F.col(value).cast("double")).alias("median"))
 
 
+def exact_median_overall(df: DataFrame, value: str) -> DataFrame:
+    """One row with the exact interpolated median of all of ``value``; NULL if there is none.
+
+    Rows are counted for each distinct value first, so only those counts are
+    put in order.
+    """
+    counted = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = prefix_sum(counted, value, "_n", "_upto").select(value, "_upto")
+    total = upto.agg(F.max("_upto").alias("_total"))
+    middle = [F.min(F.when(F.col("_upto") >= place, F.col(value).cast("double")))
+              for place in (F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2))]
+    return upto.join(F.broadcast(total)).agg(((middle[0] + middle[1]) / 2).alias("median"))
+
+
 def prefix_sum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Running sum of ``value`` in the total order of the unique column ``order``, across the whole table.
 

@@ -75,13 +75,15 @@ def post_validation(posts: DataFrame, feed_sources: DataFrame) -> DataFrame:
 
 
 def referential_cleanup(listings: DataFrame, followups: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(follow-ups of existing listings, alerts with gone listings detached)."""
-    ids = listings.select(F.col("id").alias("_lid")).distinct()
-    kept = followups.join(ids, followups["property_id"] == ids["_lid"], "left_semi")
-    detached = (alerts.join(ids, alerts["property_id"] == ids["_lid"], "left")
-                .withColumn("property_id", F.when(F.col("_lid").isNotNull(), F.col("property_id")))
-                .drop("_lid"))
-    return kept, detached
+    """(follow-ups of existing listings, alerts with gone listings detached).
+
+    Alerts without a listing don't pass through the join, where they would
+    all meet under one key.
+    """
+    ids = listings.select(F.col("id").alias("property_id"), F.lit(True).alias("_stored")).distinct()
+    linked = alerts.filter(F.col("property_id").isNotNull()).join(ids, "property_id", "left")
+    checked = linked.withColumn("property_id", F.when(F.col("_stored"), F.col("property_id"))).select(*alerts.columns)
+    return followups.join(ids, "property_id", "left_semi"), checked.unionByName(alerts.filter("property_id is null"))
 
 
 def cleanup_summary(followups: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tejado.functions.text import registry_key
 from tejado.operators import ingest, loads, quality
 from tejado.operators.merge import assign_ids
 from tejado.plans.common import DEFAULT_AS_OF, write_outputs
-from tejado.schemas import COMMUNITY_COLUMNS, LISTING_COLUMNS, LISTING_FIELDS
-from tejado.sources.tables import read_table
+from tejado.schemas import COMMUNITY_COLUMNS, COMMUNITY_FIELDS, LISTING_COLUMNS, LISTING_FIELDS, REGISTRY_FIELDS
+from tejado.session import run_folder
+from tejado.sources.feeds import read_feed_folder, read_registry
+from tejado.sources.reports import read_csv, write_csv
+from tejado.sources.tables import read_table, write_table
 
 
 def _feeds(spark, tables_dir):
@@ -53,40 +58,67 @@ def normalize_community_job(spark: SparkSession, tables_dir: str, as_of: datetim
     return ingest.normalize_community(*_feeds(spark, tables_dir), as_of)
 
 
-def ingested_tables(feed_records: DataFrame, feed_sources: DataFrame, as_of: datetime,
-                    routed: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The four outputs of one ingest: listings, posts, registry and quarantine."""
-    routed = routed if routed is not None else ingest.routed_records(feed_records, feed_sources)
-    listings = ingest.dedupe_normalized(ingest.normalize_listings(feed_records, feed_sources, as_of, routed),
-                                        "listing_id")
-    posts = ingest.dedupe_normalized(ingest.normalize_community(feed_records, feed_sources, as_of, routed),
-                                     "content_id")
+def ingested_tables(records: DataFrame, feed_sources: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The outputs of one ingest (listings, posts, registry and quarantine) from the sorted records."""
     zero = feed_sources.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_start"))
-    listings = assign_ids(listings, zero, ["entry_pos", "drop_id", "item_pos", "record_id"]).select(*LISTING_COLUMNS)
-    posts = (assign_ids(posts.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz")), zero,
-                        ["entry_pos", "drop_id", "item_pos", "record_id"]).select(*COMMUNITY_COLUMNS))
+    listings = ingest.dedupe_normalized(records.filter("outcome = 'listing'").select(*ingest.ORDER, "listing.*"), "listing_id")
+    posts = ingest.dedupe_normalized(records.filter("outcome = 'community'").select(*ingest.ORDER, "post.*"), "content_id")
+    posts = posts.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz"))
     return {
-        "properties": listings,
-        "community_content": posts,
+        "properties": assign_ids(listings, zero, ingest.ORDER).select(*LISTING_COLUMNS),
+        "community_content": assign_ids(posts, zero, ingest.ORDER).select(*COMMUNITY_COLUMNS),
         "source_registry": loads.registry_load(feed_sources),
-        "feed_quarantine": ingest.feed_quarantine(feed_records, feed_sources, routed),
+        "feed_quarantine": ingest.quarantined(records),
     }
 
 
+def sort_records(spark: SparkSession, feed_records: DataFrame, feed_sources: DataFrame, as_of: datetime,
+                 folder: str) -> DataFrame:
+    """Write all records with their normalised fields once, split by outcome; each output then reads only its part."""
+    path = f"{folder}/sorted_records"
+    sorted_records = ingest.sorted_records(feed_records, feed_sources, as_of)
+    write_table(sorted_records, path, partition_by=["outcome"])
+    return spark.read.schema(sorted_records.schema).parquet(path)
+
+
 def feed_ingest_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
                     out_dir: str | None = None) -> DataFrame:
     """Whole ingest; writes the tables and returns (table_name, path, row_count) of each."""
     records, sources = _feeds(spark, tables_dir)
-    # The routed records are not cached: with a column per payload field they are wide, and
-    # re-parsing a payload is cheaper than holding all of them in executor memory.
-    tables = ingested_tables(records, sources, as_of)
-    paths = write_outputs(spark, "feed_ingest", tables, out_dir)
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
+    folder = out_dir or run_folder(spark, "feed_ingest")
+    tables = ingested_tables(sort_records(spark, records, sources, as_of, folder), sources, as_of)
+    paths = write_outputs(spark, "feed_ingest", tables, folder)
+    parts = [spark.read.schema(tables[n].schema).parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), F.lit(p).alias("path"), "row_count") for n, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def file_ingest_job(spark: SparkSession, registry_files: dict[str, str], feed_folder: str,
+                    as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Ingest registry and feed files into the three CSV hand-off files, and list the rows read back from them.
+
+    Writes ``source_configs.csv``, ``properties.csv`` and
+    ``community_content.csv``, each a folder of parts with headers, and sets
+    unreadable records apart.  Returns ``file, source_name, record_key,
+    title`` of every data row.
+    """
+    folder = out_dir or run_folder(spark, "file_ingest")
+    sources = read_registry(spark, registry_files)
+    records = sort_records(spark, read_feed_folder(spark, feed_folder), sources, as_of, folder)
+    listings = ingest.dedupe_normalized(records.filter("outcome = 'listing'").select(*ingest.ORDER, "listing.*"), "listing_id")
+    posts = ingest.dedupe_normalized(records.filter("outcome = 'community'").select(*ingest.ORDER, "post.*"), "content_id")
+    lists = {c: F.coalesce(c, F.array().cast("array<string>")) for c in ("content_types", "geographic_scope")}
+    entries = sources.withColumns({"source_key": registry_key(F.col("source_key"), F.col("source_name")), **lists})
+    files = {"source_configs": (entries, REGISTRY_FIELDS, "source_key"), "properties": (listings, LISTING_FIELDS, "listing_id"),
+             "community_content": (posts, COMMUNITY_FIELDS, "content_id")}
+    write_table(ingest.quarantined(records), f"{folder}/feed_quarantine")
+    rows = []
+    for name, (table, columns, key) in files.items():
+        write_csv(table.select(*columns), f"{folder}/{name}.csv")
+        title = F.lit("") if name == "source_configs" else F.col("title")
+        rows.append(read_csv(spark, f"{folder}/{name}.csv", columns).select(
+            F.lit(name).alias("file"), "source_name", F.col(key).alias("record_key"), title.alias("title")))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def registry_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

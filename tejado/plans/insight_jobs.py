@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tejado.operators import insights, topics
 from tejado.plans.common import DEFAULT_AS_OF, write_outputs
+from tejado.sources.files import write_json_document
 from tejado.sources.tables import read_table
 
 
@@ -75,11 +76,12 @@ def absorption_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_geojson_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all municipalities as newline-delimited GeoJSON features, and return them."""
+    """Write all municipalities as one GeoJSON FeatureCollection, and return them."""
     rows = insights.municipality_geojson(_t(spark, tables_dir, "listings"))
     path = write_outputs(spark, "municipality_geojson", {"municipalities": rows}, out_dir)["municipalities"]
     written = spark.read.parquet(path)
-    written.select("feature").write.text(f"{path}_geojson")
+    write_json_document(spark, f"{path}.geojson", [
+        '{"type": "FeatureCollection", "features": [\n', written.select("feature"), "]}\n"])
     return written
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from tejado.operators import community, market, trends
 from tejado.operators.filters import market_filter
 from tejado.plans.common import DEFAULT_AS_OF
 from tejado.session import run_folder
-from tejado.sources.reports import append_export_log, write_csv, write_json
+from tejado.sources.files import write_json_document
+from tejado.sources.reports import append_export_log, read_csv, write_csv, write_json
 from tejado.sources.tables import read_table
 
 
@@ -45,7 +47,7 @@ def market_report_job(spark: SparkSession, tables_dir: str, state: str | None =
     for name, df in reports.items():
         path = f"{folder}/{name}.csv"
         write_csv(df, path, single_file=True)
-        entries.append((name, path, spark.read.option("header", True).csv(path)))
+        entries.append((name, path, read_csv(spark, path, df.columns)))
     return _manifest(spark, entries)
 
 
@@ -92,7 +94,7 @@ def analytics_export_job(spark: SparkSession, tables_dir: str, format_name: str
     if format_name not in ("csv", "json"):
         raise ValueError("format must be csv or json")
     filters = filters or {}
-    posts = read_table(spark, tables_dir, "community_content").persist()
+    posts = read_table(spark, tables_dir, "community_content")
     sections = report_sections(posts, read_table(spark, tables_dir, "listings"), as_of, filters)
     folder = out_dir or run_folder(spark, "analytics_export")
     parts = [slug_ascii(fold_ascii(F.lit(filters.get(key) or default)), "-")
@@ -103,13 +105,52 @@ def analytics_export_job(spark: SparkSession, tables_dir: str, format_name: str
         path = f"{folder}/{bundle}/{name}"
         if format_name == "csv":
             write_csv(df, path, bom=True, single_file=name not in ("discussions", "raw_data"))
-            back = spark.read.option("header", True).csv(path)
+            back = read_csv(spark, path, df.columns)
         else:
             write_json(df, path)
-            back = spark.read.json(path)
+            back = spark.read.schema(df.schema).json(path)
         entries.append((name, path, back))
     append_export_log(read_table(spark, tables_dir, "export_history"), "community_report", format_name, bundle,
                       filters, as_of, f"{folder}/export_history")
-    manifest = _manifest(spark, entries)
-    posts.unpersist()
-    return manifest
+    return _manifest(spark, entries)
+
+
+# Sections of the JSON report, by their name there.
+JSON_SECTIONS = {"Trending Questions": "trending_questions", "Sources": "sources", "Topics": "topic_trends",
+                 "Trends": "topic_trends", "Sentiment": "sentiment", "Concerns": "concerns",
+                 "Neighborhoods": "location_activity", "Discussions": "discussions"}
+
+
+def report_json_job(spark: SparkSession, tables_dir: str, filters: dict[str, str] | None = None,
+                    as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the community report as one JSON document, ``{"filters": ..., "data": {section: [records]}}``, and log it.
+
+    The location, source, intent, sentiment and search filters narrow the
+    discussions.  NULL values are written out and accents stay as they are.
+    Returns ``section, records`` as counted in the written document.
+    """
+    filters = filters or {}
+    posts = read_table(spark, tables_dir, "community_content")
+    tables = {
+        "trending_questions": community.trending_questions(posts),
+        "sources": community.source_share(posts),
+        "topic_trends": trends.topic_trends(posts, as_of.date()),
+        "sentiment": community.sentiment_mix(posts, as_of.date()),
+        "concerns": trends.concern_share(posts),
+        "location_activity": community.location_activity(posts),
+        "discussions": community.filter_discussions(community.discussion_view(posts), **{
+            key: filters.get(key) or None for key in ("location", "source", "sentiment", "intent", "search")}),
+    }
+    pieces: list[str | DataFrame] = [f'{{"filters": {json.dumps(filters, ensure_ascii=False)}, "data": {{']
+    for at, (section, name) in enumerate(JSON_SECTIONS.items()):
+        rows = tables[name]
+        record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        pieces += [f'{"," if at else ""}\n"{section}": [', rows.select(record), "]"]
+    folder = out_dir or run_folder(spark, "report_json")
+    path = f"{folder}/community-report.json"
+    write_json_document(spark, path, [*pieces, "}}\n"])
+    append_export_log(read_table(spark, tables_dir, "export_history"), "community_report", "json", "community-report.json",
+                      filters, as_of, f"{folder}/export_history")
+    written = spark.read.schema("data map<string,array<string>>").option("multiLine", True).json(path)
+    return written.select(F.explode("data").alias("section", "items")).select(
+        "section", F.size("items").cast("bigint").alias("records"))

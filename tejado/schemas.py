@@ -41,6 +41,18 @@ COMMUNITY_TYPES = {
 
 COMMUNITY_COLUMNS = ["id"] + COMMUNITY_FIELDS + ["created_at"]
 
+# The 27 columns of the source configuration file, in order.
+REGISTRY_FIELDS = [
+    "source_key", "source_name", "source_type", "platform", "country", "state", "municipality", "language", "url",
+    "discovery_method", "access_method", "robots_policy", "crawl_policy", "crawl_frequency", "enabled",
+    "content_types", "geographic_scope", "extraction_strategy", "parser_adapter", "deduplication_strategy",
+    "last_crawled_at", "last_success_at", "last_error", "attribution_metadata", "legal_basis", "allowed_use", "status",
+]
+
+REGISTRY_TYPES = {"content_types": "array<string>", "geographic_scope": "array<string>",
+                  "last_crawled_at": "timestamp_ntz", "last_success_at": "timestamp_ntz"}
+
+
 def ddl(columns: list[str], types: dict[str, str]) -> str:
     """Spark DDL for ``columns``; a column not in ``types`` is a string."""
     return ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns)

@@ -1,15 +1,16 @@
-"""Report sinks: CSV with a header (optionally with a byte-order mark), JSON
-sections, and the export log."""
+"""CSV files with a header (optionally with a byte-order mark), JSON lines and the export log."""
 
 from __future__ import annotations
 
 import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from tejado.sources.files import exists
+
 BOM = "﻿"
 
 
@@ -41,6 +42,21 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
      .option("encoding", "UTF-8").csv(path))
 
 
+def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``columns`` of CSV files with a header, all as text, with line breaks, quotes and outer spaces as written.
+
+    Empty values and columns that the file lacks are empty text.  A missing
+    path and an empty file give no rows.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+    found = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    found = found.toDF(*[c.removeprefix(BOM) for c in found.columns])
+    return found.select(*[F.coalesce(F.col(f"`{c}`") if c in found.columns else F.lit(None), F.lit("")).alias(c)
+                          for c in columns])
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines with explicit nulls; non-ASCII text is written as UTF-8, not escaped."""
     df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)

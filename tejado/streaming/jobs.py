@@ -13,6 +13,7 @@ from tejado.operators.merge import keyed_upsert
 from tejado.plans.common import DEFAULT_AS_OF
 from tejado.schemas import COMMUNITY_COLUMNS, LISTING_COLUMNS, LISTING_FIELDS
 from tejado.session import run_folder
+from tejado.sources.files import is_dir
 from tejado.sources.tables import read_table, table_path
 from tejado.streaming import snapshots
 
@@ -22,7 +23,7 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None = None
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if not snapshots.is_dir(spark, path):
+    if not is_dir(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         # A single file is read through a one-file glob under its folder.
         reader = reader.option("basePath", parent)

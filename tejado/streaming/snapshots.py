@@ -6,21 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+from tejado.sources.files import file_system
 
 
 def _committed(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Folder of each batch that was written to its end (it holds ``_SUCCESS``), by batch id."""
-    fs, p = _fs(spark, table_dir)
+    fs, p = file_system(spark, table_dir)
     found = {}
     for status in fs.listStatus(p) if fs.exists(p) else ():
         name = status.getPath().getName()

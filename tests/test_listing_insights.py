@@ -24,7 +24,7 @@ def test_price_history_takes_the_last_row_of_each_load(spark):
         ("x", 3, 3, 0, 80, -100.0), ("x", 4, 4, 10, 0, None)]
 
 
-def test_municipality_map_has_one_feature_per_line(spark, tmp_path):
+def test_municipality_map_is_one_collection(spark, tmp_path):
     rows = [("S", "M", 10.0, 20.0), ("S", "M", 0.0, 0.0), ("S", "M", 12.0, None), (None, "N", None, None),
             ("S", "", 1.0, 1.0), ("S", "M", 20.0, 40.0)]
     spark.createDataFrame(rows, "state string, municipality string, latitude double, longitude double") \
@@ -32,8 +32,10 @@ def test_municipality_map_has_one_feature_per_line(spark, tmp_path):
     found = insight_jobs.municipality_geojson_job(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert sorted((r.municipality, r.latitude, r.longitude, r.listings) for r in found) == [
         ("M", 15.0, 30.0, 4), ("N", None, None, 1)]
-    lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/out/municipalities_geojson").collect()]
-    assert len(lines) == 2 and all(f["type"] == "Feature" for f in lines)
+    with open(f"{tmp_path}/out/municipalities.geojson", encoding="utf-8") as file:
+        collection = json.load(file)
+    lines = collection["features"]
+    assert collection["type"] == "FeatureCollection" and len(lines) == 2 and all(f["type"] == "Feature" for f in lines)
     features = {f["properties"]["municipality"]: f for f in lines}
     assert features["M"]["geometry"] == {"type": "Point", "coordinates": [30.0, 15.0]}
     assert features["N"]["geometry"] is None and features["N"]["properties"]["state"] is None
