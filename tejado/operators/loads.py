@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tejado.functions.numbers import is_decimal_text, is_whole_text, read_decimal, read_whole
 from tejado.functions.text import registry_key, strip_space
 from tejado.operators.merge import keyed_upsert
-from tejado.schemas import LISTING_COLUMNS, LISTING_FIELDS
+from tejado.schemas import COMMUNITY_COLUMNS, LISTING_COLUMNS, LISTING_FIELDS
 
 BATCH_DECIMALS = {"price": (18, 2), "square_meters": (12, 2), "lot_meters": (12, 2),
                   "latitude": (10, 6), "longitude": (10, 6)}
@@ -19,6 +19,9 @@ ZERO_WHEN_EMPTY = ("price", "square_meters", "lot_meters", "bedrooms", "bathroom
 TEXT_DEFAULTS = {"currency": "MXN", "listing_status": "active", "legal_status": "manual_review"}
 BATCH_TIMES = ("created_at", "updated_at", "last_seen_at")
 
+LISTING_KEY = ["source_name", "listing_id"]
+POST_KEY = ["source_name", "content_id"]
+
 # Registry columns a later entry for the same key replaces.
 REGISTRY_UPDATED = ["source_name", "source_type", "platform", "url", "access_method", "enabled",
                     "content_types", "geographic_scope", "status"]
@@ -78,13 +81,16 @@ def listing_batch_quarantine(batch: DataFrame, as_of: datetime) -> DataFrame:
     return t.filter(F.size("bad_columns") > 0).select("row_seq", "batch_id", "bad_columns")
 
 
+def listing_upsert(listings: DataFrame, typed: DataFrame, order_cols: list[str], all_ids: DataFrame | None = None) -> DataFrame:
+    """Stored listings after upserting typed listing rows, in order, keyed by (source_name, listing_id)."""
+    update = [c for c in LISTING_FIELDS if c not in (*LISTING_KEY, "created_at")]
+    batch = typed.select(*LISTING_FIELDS, *order_cols)
+    return keyed_upsert(listings.select(*LISTING_COLUMNS), batch, LISTING_KEY, update, order_cols, "id", all_ids)
+
+
 def listing_load(listings: DataFrame, batch: DataFrame, as_of: datetime) -> DataFrame:
     """Stored listings after applying every typed batch row in (batch_id, row_seq) order."""
-    typed = type_listings(batch, as_of)
-    update = [c for c in LISTING_FIELDS if c not in ("source_name", "listing_id", "created_at")]
-    merged = keyed_upsert(listings.select(*LISTING_COLUMNS), typed, ["source_name", "listing_id"], update,
-                          ["batch_id", "row_seq"], id_col="id")
-    return merged.select(*LISTING_COLUMNS)
+    return listing_upsert(listings, type_listings(batch, as_of), ["batch_id", "row_seq"])
 
 
 def kpi_rejects(submissions: DataFrame) -> DataFrame:
@@ -156,17 +162,14 @@ def registry_load(feed_sources: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def community_load(stored: DataFrame, posts: DataFrame, as_of: datetime) -> DataFrame:
+def community_load(stored: DataFrame, posts: DataFrame, as_of: datetime, all_ids: DataFrame | None = None) -> DataFrame:
     """Stored posts after upserting normalised posts keyed by (source_name, content_id).
 
     Six columns are replaced on conflict; the rest, ``sentiment`` and
     ``created_at`` included, stay as stored.  New posts get a new id and
     ``created_at = as_of``.
     """
-    from tejado.schemas import COMMUNITY_COLUMNS
-
+    order = ["entry_pos", "drop_id", "item_pos"]
     incoming = posts.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz"))
-    batch = incoming.select(*[c for c in COMMUNITY_COLUMNS if c != "id"], "entry_pos", "drop_id", "item_pos")
-    merged = keyed_upsert(stored.select(*COMMUNITY_COLUMNS), batch, ["source_name", "content_id"],
-                          COMMUNITY_UPDATED, ["entry_pos", "drop_id", "item_pos"], id_col="id")
-    return merged.select(*COMMUNITY_COLUMNS)
+    batch = incoming.select(*[c for c in COMMUNITY_COLUMNS if c != "id"], *order)
+    return keyed_upsert(stored.select(*COMMUNITY_COLUMNS), batch, POST_KEY, COMMUNITY_UPDATED, order, "id", all_ids)

@@ -2,9 +2,9 @@
 
 Rows of the batch apply in order.  For a key the batch repeats, the last
 row sets the updatable columns and the first row (or the stored row) sets
-the rest; a new NULL overwrites.  Nothing is deleted.  The result is a new
-snapshot: Parquet has no in-place update, so callers write it to a fresh
-folder.
+the rest; a new NULL overwrites.  Nothing is deleted.  Parquet has no
+in-place update, so callers write the result to a fresh folder: a whole
+snapshot, or the touched parts of a keyed table.
 """
 
 from __future__ import annotations
@@ -33,41 +33,23 @@ def collapse_batch(batch: DataFrame, key_cols: list[str], update_cols: list[str]
 
 
 def keyed_upsert(stored: DataFrame, batch: DataFrame, key_cols: list[str], update_cols: list[str],
-                 order_cols: list[str], id_col: str | None = None) -> DataFrame:
+                 order_cols: list[str], id_col: str, all_ids: DataFrame | None = None) -> DataFrame:
     """The stored table after the batch's upserts, one row per key.
 
     ``batch`` carries the stored table's columns (minus ``id_col``) plus the
     order columns.  Matched keys keep their stored frozen columns and take
-    the batch's updatable ones; new keys take the collapsed batch row and,
-    when ``id_col`` is given, a new unique id above the stored maximum.
+    the batch's updatable ones; new keys take the collapsed batch row and a
+    new unique id above the largest of ``all_ids`` (by default ``stored``).
     """
     collapsed = collapse_batch(batch, key_cols, update_cols, order_cols)
-    incoming = collapsed.withColumn("_matched", F.lit(True))
-    s = stored.withColumn("_present", F.lit(True)).alias("s")
-    b = incoming.alias("b")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key_cols]
-    in_stored = F.col("s._present").isNotNull()
-    in_batch = F.col("b._matched").isNotNull()
-    out_cols = []
-    for c in stored.columns:
-        if c == id_col:
-            continue
-        if c in key_cols:
-            out_cols.append(F.when(in_stored, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-        elif c in update_cols:
-            out_cols.append(F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-        else:
-            out_cols.append(F.when(in_stored, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-    joined = s.join(b, cond, "full_outer")
-    merged = joined.select(*( [F.col(f"s.{id_col}").alias(id_col)] if id_col else []), *out_cols,
-                           *[F.col(f"b.{c}").alias(f"_ord_{c}") for c in order_cols])
-    if not id_col:
-        return merged.select(*[c for c in stored.columns])
-    existing = merged.filter(F.col(id_col).isNotNull())
-    new = merged.filter(F.col(id_col).isNull())
-    start = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_start"))
-    new = assign_ids(new.drop(id_col), start, [f"_ord_{c}" for c in order_cols] + key_cols, id_col)
-    return existing.select(*stored.columns).unionByName(new.select(*stored.columns))
+    s, b = stored.alias("s"), collapsed.withColumn("_matched", F.lit(True)).alias("b")
+    same_key = [F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key_cols]
+    kept = s.join(b, same_key, "left").select(*[
+        F.when(F.col("b._matched"), F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) if c in update_cols else F.col(f"s.{c}")
+        for c in stored.columns])
+    new = b.join(s.select(*key_cols).alias("s"), same_key, "left_anti").select("b.*")
+    start = (stored if all_ids is None else all_ids).agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_start"))
+    return kept.unionByName(assign_ids(new, start, order_cols + key_cols, id_col).select(*stored.columns))
 
 
 def assign_ids(df: DataFrame, start: DataFrame, order_cols: list[str], id_col: str = "id") -> DataFrame:

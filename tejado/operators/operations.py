@@ -34,26 +34,30 @@ def like_escape(keyword):
     return F.regexp_replace(k, r"(\\[%_\\])|\\", "$1")
 
 
-def keyword_matches(watch_lists: DataFrame, listings: DataFrame) -> DataFrame:
-    """Listings whose lower(title + ' ' + description) matches a watch keyword.
+def _matches(keywords: DataFrame, listings: DataFrame) -> DataFrame:
+    """``keywords`` with ``property_id, source_name`` of each listing whose lower(title + ' ' + description) matches.
 
     The keywords come from a fixed-size operator table, so they are
     broadcast and each listing is scanned once against all of them.
     """
-    kw = (watch_keywords(watch_lists).withColumn("_pattern", like_escape(F.col("keyword")))
+    kw = (keywords.withColumn("_pattern", like_escape(F.col("keyword")))
           .withColumn("_plain", ~F.col("keyword").rlike(r"[%_\\]")).withColumn("_lower", F.lower(F.col("keyword"))))
     text = F.lower(F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("description"), F.lit(""))))
-    l = listings.select("id", "source_name", text.alias("_text"))
+    l = listings.select(F.col("id").alias("property_id"), "source_name", text.alias("_text"))
     # A keyword without wildcards or escapes is a plain substring test; LIKE (a regex per pattern) only otherwise.
     match = F.when(F.col("_plain"), F.col("_text").contains(F.col("_lower"))).otherwise(
         F.like(F.col("_text"), F.col("_pattern")))
-    hits = l.join(F.broadcast(kw), match)
-    return hits.select("list_id", "keyword", F.col("id").alias("property_id"), "source_name").distinct()
+    return l.join(F.broadcast(kw), match).select(*keywords.columns, "property_id", "source_name")
+
+
+def keyword_matches(watch_lists: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each watch list's keywords with the listings that they match; listing ids must be unique."""
+    return _matches(watch_keywords(watch_lists), listings)
 
 
 def new_alerts(watch_lists: DataFrame, listings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Keyword hits not yet stored for that exact keyword and listing, as alert rows."""
-    hits = keyword_matches(watch_lists, listings).select("keyword", "property_id", "source_name").distinct()
+    """Keyword hits not yet stored for that exact keyword and listing, as alert rows; listing ids must be unique."""
+    hits = _matches(watch_keywords(watch_lists).select("keyword").distinct(), listings)
     stored = alerts.filter(F.col("property_id").isNotNull()).select("keyword", "property_id")
     return hits.join(stored, ["keyword", "property_id"], "left_anti").select(
         "keyword", "property_id", "source_name", F.lit("new").alias("status"),

@@ -58,11 +58,17 @@ def normalize_community_job(spark: SparkSession, tables_dir: str, as_of: datetim
     return ingest.normalize_community(*_feeds(spark, tables_dir), as_of)
 
 
+def normalized_tables(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated listings and posts of the sorted records."""
+    listings = records.filter("outcome = 'listing'").select(*ingest.ORDER, "listing.*")
+    posts = records.filter("outcome = 'community'").select(*ingest.ORDER, "post.*")
+    return ingest.dedupe_normalized(listings, "listing_id"), ingest.dedupe_normalized(posts, "content_id")
+
+
 def ingested_tables(records: DataFrame, feed_sources: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     """The outputs of one ingest (listings, posts, registry and quarantine) from the sorted records."""
     zero = feed_sources.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_start"))
-    listings = ingest.dedupe_normalized(records.filter("outcome = 'listing'").select(*ingest.ORDER, "listing.*"), "listing_id")
-    posts = ingest.dedupe_normalized(records.filter("outcome = 'community'").select(*ingest.ORDER, "post.*"), "content_id")
+    listings, posts = normalized_tables(records)
     posts = posts.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz"))
     return {
         "properties": assign_ids(listings, zero, ingest.ORDER).select(*LISTING_COLUMNS),
@@ -105,8 +111,7 @@ def file_ingest_job(spark: SparkSession, registry_files: dict[str, str], feed_fo
     folder = out_dir or run_folder(spark, "file_ingest")
     sources = read_registry(spark, registry_files)
     records = sort_records(spark, read_feed_folder(spark, feed_folder), sources, as_of, folder)
-    listings = ingest.dedupe_normalized(records.filter("outcome = 'listing'").select(*ingest.ORDER, "listing.*"), "listing_id")
-    posts = ingest.dedupe_normalized(records.filter("outcome = 'community'").select(*ingest.ORDER, "post.*"), "content_id")
+    listings, posts = normalized_tables(records)
     lists = {c: F.coalesce(c, F.array().cast("array<string>")) for c in ("content_types", "geographic_scope")}
     entries = sources.withColumns({"source_key": registry_key(F.col("source_key"), F.col("source_name")), **lists})
     files = {"source_configs": (entries, REGISTRY_FIELDS, "source_key"), "properties": (listings, LISTING_FIELDS, "listing_id"),

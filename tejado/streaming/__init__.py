@@ -1,7 +1,6 @@
 """Incremental jobs on Structured Streaming: feed ingest, keyword alerts and daily topic counts.
 
-Each job reads its input as a file stream, processes every micro-batch with
-``foreachBatch`` and keeps its progress in a checkpoint folder, so a stopped
-job restarts where it left off.  Outputs are versioned by batch id; a batch
-whose output already exists is skipped, so a replayed batch adds nothing.
+Each job reads its input as a file stream and keeps its progress in a
+checkpoint folder, so a stopped job restarts where it left off, and a
+replayed batch adds nothing.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tejado.functions.sentiment import topics
 from tejado.operators import ingest, loads, operations
-from tejado.operators.merge import keyed_upsert
 from tejado.plans.common import DEFAULT_AS_OF
-from tejado.schemas import COMMUNITY_COLUMNS, LISTING_COLUMNS, LISTING_FIELDS
+from tejado.plans.ingest_jobs import normalized_tables, sort_records
+from tejado.schemas import COMMUNITY_COLUMNS, LISTING_COLUMNS
 from tejado.session import run_folder
 from tejado.sources.files import is_dir
+from tejado.sources.keyed_tables import KeyedTable
 from tejado.sources.tables import read_table, table_path
 from tejado.streaming import snapshots
 
@@ -66,70 +68,65 @@ def incremental_alerts(spark: SparkSession, listings_path: str, watch_lists: Dat
                        out_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Raise keyword alerts on arriving listings, once ever per (keyword, listing); return all new alerts.
 
-    Each micro-batch is matched against the broadcast watch keywords and
-    anti-joined with the stored alerts plus every earlier batch's alerts;
-    new alerts are appended as that batch's own folder, which a replay skips.
+    The stream's state remembers every pair raised, so no batch reads
+    earlier alerts again, and the file sink lists the files of each batch,
+    so a repeated batch adds nothing.
     """
-    schema = spark.read.parquet(listings_path).schema
-    table = f"{out_dir}/new_alerts"
-    alert_schema = "keyword string, property_id bigint, source_name string, status string, notes string"
-
-    def raised_so_far(before: int) -> DataFrame:
-        parts = snapshots.batch_paths(spark, table, before)
-        return spark.read.parquet(*parts) if parts else spark.createDataFrame([], alert_schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        known = stored_alerts.select("keyword", "property_id", "source_name", "status", "notes").unionByName(
-            raised_so_far(batch_id))
-        snapshots.write_batch(spark, table, batch_id, lambda: operations.new_alerts(watch_lists, batch, known))
-
-    _run(_stream(spark, listings_path, schema, max_files), handle, checkpoint)
-    return raised_so_far(10 ** 12)
+    listings = _stream(spark, listings_path, spark.read.parquet(listings_path).schema, max_files)
+    alerts = operations.new_alerts(watch_lists, listings, stored_alerts)
+    query = (alerts.dropDuplicates(["keyword", "property_id"]).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(f"{out_dir}/new_alerts"))
+    query.awaitTermination()
+    return spark.read.schema(alerts.schema).parquet(f"{out_dir}/new_alerts")
 
 
 def incremental_ingest(spark: SparkSession, records_path: str, feed_sources: DataFrame, stored_listings: DataFrame,
                        stored_posts: DataFrame, out_dir: str, checkpoint: str, as_of: datetime = DEFAULT_AS_OF,
-                       max_files: int | None = None) -> dict[str, DataFrame]:
-    """Merge arriving feed records into the listing and post tables; return the latest snapshots.
+                       max_files: int | None = None, buckets: int = 64) -> dict[str, DataFrame]:
+    """Merge arriving feed records into the listing and post tables; return both as they are now.
 
     Each micro-batch runs the batch ingest (attach, route, normalise,
-    first-wins dedupe) and upserts the result into the previous snapshot, so
-    a later arrival updates an earlier one, as a rerun of the load does.
+    first-wins dedupe) and upserts the result into the tables' touched
+    buckets, so a later arrival updates an earlier one, as a rerun of the
+    load does.
     """
     schema = spark.read.parquet(records_path).schema
-    lt, pt = f"{out_dir}/listings", f"{out_dir}/community_content"
+    listings = KeyedTable(f"{out_dir}/listings", tuple(loads.LISTING_KEY), buckets)
+    posts = KeyedTable(f"{out_dir}/community_content", tuple(loads.POST_KEY), buckets)
+    stored_listings, stored_posts = stored_listings.select(*LISTING_COLUMNS), stored_posts.select(*COMMUNITY_COLUMNS)
+    listings.create(stored_listings)
+    posts.create(stored_posts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_l = ingest.dedupe_normalized(ingest.normalize_listings(batch, feed_sources, as_of), "listing_id")
-        new_p = ingest.dedupe_normalized(ingest.normalize_community(batch, feed_sources, as_of), "content_id")
-        prev_l = snapshots.read_latest(spark, lt, stored_listings.select(*LISTING_COLUMNS), before=batch_id)
-        prev_p = snapshots.read_latest(spark, pt, stored_posts.select(*COMMUNITY_COLUMNS), before=batch_id)
-        update = [c for c in LISTING_FIELDS if c not in ("source_name", "listing_id", "created_at")]
-        merged_l = keyed_upsert(prev_l, new_l.select(*LISTING_FIELDS, *ingest.ORDER), ["source_name", "listing_id"],
-                                update, ingest.ORDER, id_col="id").select(*LISTING_COLUMNS)
-        snapshots.write_batch(spark, lt, batch_id, lambda: merged_l)
-        merged_p = loads.community_load(prev_p, new_p, as_of)
-        snapshots.write_batch(spark, pt, batch_id, lambda: merged_p)
+        records = sort_records(spark, batch, feed_sources, as_of, f"{out_dir}/arrived/{batch_id}-{uuid.uuid4().hex}")
+        new_listings, new_posts = normalized_tables(records)
+        listings.merge(new_listings, batch_id + 1, stored_listings.schema,
+                       lambda rows, table: loads.listing_upsert(rows, new_listings, ingest.ORDER, table))
+        posts.merge(new_posts, batch_id + 1, stored_posts.schema,
+                    lambda rows, table: loads.community_load(rows, new_posts, as_of, table))
 
     _run(_stream(spark, records_path, schema, max_files), handle, checkpoint)
-    return {"listings": snapshots.read_latest(spark, lt, stored_listings),
-            "community_content": snapshots.read_latest(spark, pt, stored_posts)}
+    return {"listings": listings.read(spark, stored_listings.schema),
+            "community_content": posts.read(spark, stored_posts.schema)}
+
+
+# Each job below keeps its tables and its checkpoint in ``out_dir``, and goes on from there when run again with the same folder.
 
 
-def topic_mentions_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "topic_mentions_stream")
+def topic_mentions_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = out_dir or run_folder(spark, "topic_mentions_stream")
     return topic_mentions_stream(spark, table_path(tables_dir, "community_content"), folder, f"{folder}/checkpoint")
 
 
-def incremental_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "incremental_alerts")
+def incremental_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = out_dir or run_folder(spark, "incremental_alerts")
     return incremental_alerts(spark, table_path(tables_dir, "listings"), read_table(spark, tables_dir, "watch_lists"),
                               read_table(spark, tables_dir, "monitoring_alerts"), folder, f"{folder}/checkpoint")
 
 
-def incremental_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed records into the stored tables; return (table_name, row_count) of the result."""
-    folder = run_folder(spark, "incremental_ingest")
+    folder = out_dir or run_folder(spark, "incremental_ingest")
     out = incremental_ingest(spark, table_path(tables_dir, "feed_records"), read_table(spark, tables_dir, "feed_sources"),
                              read_table(spark, tables_dir, "listings"), read_table(spark, tables_dir, "community_content"),
                              folder, f"{folder}/checkpoint")

@@ -4,7 +4,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tejado.functions.sentiment import topics
-from tejado.operators import operations
+from tejado.operators import loads, operations
+from tejado.schemas import LISTING_COLUMNS
+from tejado.sources.keyed_tables import KeyedTable
 from tejado.streaming import jobs
 
 
@@ -85,3 +87,24 @@ def test_half_written_batch_is_done_again(spark, sf0001, tmp_path):
     (tmp_path / "out" / "topic_mentions" / "batch-0-stopped" / "_temporary").mkdir(parents=True)
     got = jobs.topic_mentions_stream(spark, posts, out, str(tmp_path / "b"))
     assert expected and sorted(map(tuple, got.collect())) == expected
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+    stored = spark.read.parquet(f"{sf0001}/listings.parquet").select(*LISTING_COLUMNS)
+    table = KeyedTable(f"{tmp_path}/listings", tuple(loads.LISTING_KEY), 8)
+    table.create(stored)
+    before = table.bucket_paths(spark)
+    old = stored.orderBy("id").limit(1)
+    order = F.lit(1).alias("seq")
+    # One stored listing with a new price, and one that is new.
+    batch = old.withColumn("price", F.lit(5).cast("decimal(18,2)")).unionByName(
+        old.withColumn("listing_id", F.lit("made up"))).select("*", order)
+    for _ in range(2):  # the second time, the version is there and nothing happens
+        table.merge(batch, 1, stored.schema, lambda rows, all_rows: loads.listing_upsert(rows, batch, ["seq"], all_rows))
+    after = table.bucket_paths(spark)
+    assert 1 <= sum(after[b] != path for b, path in before.items()) <= 2
+    got = table.read(spark, stored.schema)
+    whole = loads.listing_upsert(stored, batch, ["seq"])
+    assert sorted(map(str, got.drop("id").collect())) == sorted(map(str, whole.drop("id").collect()))
+    new_id = got.filter("listing_id = 'made up'").first().id
+    assert new_id > stored.agg(F.max("id")).first()[0] and got.select("id").distinct().count() == stored.count() + 1
