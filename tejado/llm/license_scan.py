@@ -1,7 +1,8 @@
 """Find licence notices by exact phrases and by an exact set-similarity join with notice templates.
 
 A sentence meets a template when it holds at least 80% of the template's
-distinct words.  Template words are ordered by how many documents use them,
+distinct words, and gets its label if the words that tell the notice from
+similar ones are among them.  Template words are ordered by how many documents use them,
 rarest first.  A sentence that meets a template must hold one of its rarest
 ``size - needed + 1`` words (its prefix), so only documents with such a word
 are cut into sentences, and only sentences with one are joined.  Length and
@@ -24,18 +25,18 @@ MIN_PERCENT = 80
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Opening words of common notices, with the label that each gives.
+# Opening words of common notices, with the label that each gives and the words that tell it from similar ones.
 TEMPLATES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "licensed under the gnu general public license version 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("reserved", "all rights reserved no part of this publication may be reproduced"),
+    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission"),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("gpl", "licensed under the gnu general public license version 3", "gnu"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "gnu"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc nc"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "commons attribution"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla"),
+    ("reserved", "all rights reserved no part of this publication may be reproduced", "reserved"),
 ]
 
 
@@ -61,15 +62,15 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(possible, starts).otherwise(F.array().cast("array<int>"))
 
 
-def template_index(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> list[dict]:
+def template_index(docs: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES) -> list[dict]:
     """Templates with their words ordered by the number of documents in ``docs`` (``words``) that use them."""
-    vocabulary = sorted({w for _, notice in templates for w in notice.split()})
+    vocabulary = sorted({w for _, notice, _ in templates for w in notice.split()})
     used = docs.select(F.explode(F.array_intersect("words", _literal(vocabulary))).alias("word"))
     frequency = dict(used.groupBy("word").count().collect())  # one row for each word of the templates at most
     index = []
-    for number, (label, notice) in enumerate(templates):
+    for number, (label, notice, telling) in enumerate(templates):
         ordered = sorted(set(notice.split()), key=lambda w: (frequency.get(w, 0), w))
-        index.append({"template": number, "label": label, "ordered": ordered,
+        index.append({"template": number, "label": label, "ordered": ordered, "telling": telling.split(),
                       "needed": ceil(len(ordered) * MIN_PERCENT / 100)})
     return index
 
@@ -77,11 +78,11 @@ def template_index(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 def similar_sentences(docs: DataFrame, index: list[dict]) -> DataFrame:
     """Every sentence of ``docs`` (``key, text, words``) that meets a template: ``key, label, score``."""
     ranked = sorted({w for t in index for w in t["ordered"]})
-    prefixes = [(w, at, t["template"], t["label"], t["ordered"], t["needed"])
+    prefixes = [(w, at, t["template"], t["label"], t["ordered"], t["telling"], t["needed"])
                 for t in index for at, w in enumerate(t["ordered"][:len(t["ordered"]) - t["needed"] + 1])]
     prefix_words = _literal(sorted({p[0] for p in prefixes}))
     table = F.broadcast(docs.sparkSession.createDataFrame(
-        prefixes, "word string, at int, template int, label string, ordered array<string>, needed int"))
+        prefixes, "word string, at int, template int, label string, ordered array<string>, telling array<string>, needed int"))
     sentences = (docs.filter(F.arrays_overlap("words", prefix_words))
                  .select("key", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
                  .select("key", F.array_intersect(words_of(F.col("sentence")), _literal(ranked)).alias("held"))
@@ -91,12 +92,13 @@ def similar_sentences(docs: DataFrame, index: list[dict]) -> DataFrame:
            # Length: enough words held.  Position: enough words of the template from this one on.
            .filter((F.size("held") >= F.col("needed")) & (F.size("ordered") - F.col("at") >= F.col("needed"))))
     overlap = F.size(F.array_intersect("held", "ordered"))
-    return (met.withColumn("overlap", overlap).filter("overlap >= needed")
+    return (met.withColumn("overlap", overlap)
+            .filter((F.col("overlap") >= F.col("needed")) & (F.size(F.array_except("telling", "held")) == 0))
             .select("key", "label", (F.col("overlap") / F.size("ordered")).alias("score")))
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str, str]] = TEMPLATES) -> DataFrame:
     """Licence notices of every row of ``docs``.
 
     Returns ``id, n_words, n_base`` (places of all phrases), ``first_word,

@@ -279,11 +279,15 @@ def assess(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
     scored = score_documents(rows, fit_language_models(rows.select("text", "lang")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     scored = stored(scored.withColumn("base_failed", failed), "quality")
-    quartile = scored.filter("not base_failed").groupBy("lang").agg(
-        F.percentile_approx("bits", [0.25, 0.75], 10_000).alias("q"))
-    reach = (F.col("q")[1] - F.col("q")[0]) * band_width
-    bands = stored(quartile.select("lang", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high")),
-                   "quality")
+    passing = scored.filter("not base_failed").select("lang", "bits")
+    # Copies have equal bits.  The band takes in its documents as they are and with each value counted once,
+    # so that neither many copies nor what stands beside them fall out of it.
+    every, once = [table.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.75], 10_000).alias(name))
+                   for name, table in (("every", passing), ("once", passing.distinct()))]
+    reach = band_width * F.greatest(*[F.col(q)[1] - F.col(q)[0] for q in ("every", "once")])
+    bands = stored(every.join(once, "lang").select(
+        "lang", (F.least(F.col("every")[0], F.col("once")[0]) - reach).alias("low"),
+        (F.greatest(F.col("every")[1], F.col("once")[1]) + reach).alias("high")), "quality")
     inside = F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(False))
     return stored(scored.join(join_side(bands, 64), "lang", "left")
                   .withColumn("kept", ~F.col("base_failed") & inside), "quality")
