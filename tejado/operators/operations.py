@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tejado.functions.text import strip_space
 from tejado.operators.loads import kpi_load
@@ -64,6 +67,42 @@ def new_alerts(watch_lists: DataFrame, listings: DataFrame, alerts: DataFrame) -
         F.lit(None).cast("string").alias("notes"))
 
 
+HIT_CONDITION = ["user_id", "rule_type", "source_name", "listing_id"]
+QUIET_HOURS = 24
+
+
+def marked_hits(hits: DataFrame) -> DataFrame:
+    """``hits`` with ``alert``: whether a hit raises one, or repeats a condition alerted less than 24 hours before.
+
+    Hits of one condition (user, rule and listing) are read in time order
+    as a stream that remembers only the last alert, so a condition may have
+    any number of hits.
+    """
+    quiet = pd.Timedelta(hours=QUIET_HOURS)
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        condition, last_alert = None, None
+        for batch in batches:
+            alerts = []
+            for *key, raised_at in batch[[*HIT_CONDITION, "raised_at"]].itertuples(index=False, name=None):
+                raises = key != condition or raised_at - last_alert >= quiet
+                if raises:
+                    condition, last_alert = key, raised_at
+                alerts.append(raises)
+            yield batch.assign(alert=alerts)
+
+    columns = ["hit_id", "search_id", *HIT_CONDITION, "raised_at"]
+    ordered = hits.select(*columns).repartition(*HIT_CONDITION).sortWithinPartitions(*HIT_CONDITION, "raised_at", "hit_id")
+    return ordered.mapInPandas(mark, StructType([*ordered.schema.fields, StructField("alert", BooleanType())]))
+
+
+def alert_digest(marked: DataFrame) -> DataFrame:
+    """Alerts and suppressed hits of each saved search and day, with the ids of the hits that raised an alert."""
+    return marked.groupBy("search_id", F.to_date("raised_at").alias("digest_date")).agg(
+        F.count_if("alert").alias("alerts"), F.count_if(~F.col("alert")).alias("suppressed"),
+        F.sort_array(F.collect_list(F.when(F.col("alert"), F.col("hit_id")))).alias("alert_hits"))
+
+
 def kpi_summary(submissions: DataFrame, today: date = date(2026, 12, 31)) -> DataFrame:
     """Appointments and mean listings added over the recorded days from today - 30 on."""
     days = kpi_load(submissions).filter(F.col("metric_date") >= F.date_sub(F.lit(today).cast("date"), 30))

@@ -8,7 +8,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tejado.functions.text import registry_key
+from tejado.functions.text import file_key, registry_key
+from tejado.operators.ingest import feed_quarantine
 
 
 def contract_validation(listings: DataFrame) -> DataFrame:
@@ -74,6 +75,33 @@ def post_validation(posts: DataFrame, feed_sources: DataFrame) -> DataFrame:
     return rows.select("id", errors.alias("errors")).filter(F.size("errors") > 0)
 
 
+def ingest_health(feed_records: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """What each registered source delivered, and when it last arrived, succeeded (no bad record in a drop) and failed."""
+    keys = feed_sources.select(registry_key(F.col("source_key"), F.col("source_name")).alias("source_key")).distinct()
+    records = (feed_records.select("record_id", file_key(F.col("source_file")).alias("source_key"), "drop_id", "arrived_at")
+               .join(feed_quarantine(feed_records, feed_sources).select("record_id", "reason"), "record_id", "left"))
+    failure = F.when(F.col("reason").isNotNull(), F.struct("arrived_at", "record_id", "reason"))
+    drops = records.groupBy("source_key", "drop_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count("reason").alias("errors"), F.max("arrived_at").alias("arrived_at"),
+        F.max(failure).alias("failure"))
+    sources = drops.groupBy("source_key").agg(
+        F.count(F.lit(1)).alias("drops"), F.sum("records").alias("records"), F.sum("errors").alias("errors"),
+        F.max("arrived_at").alias("last_crawled_at"), F.max(F.when(F.col("errors") == 0, F.col("arrived_at"))).alias("last_success_at"),
+        F.max("failure").alias("failure"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("drops", "records", "errors")]
+    return keys.join(sources, "source_key", "left").select(
+        "source_key", *counts, "last_crawled_at", "last_success_at", F.col("failure.reason").alias("last_error"))
+
+
+def with_crawl_fields(feed_sources: DataFrame, health: DataFrame) -> DataFrame:
+    """Registry entries with the crawl fields of the sources that delivered records brought up to date."""
+    fields = ["last_crawled_at", "last_success_at", "last_error"]
+    found = health.filter("records > 0").select(F.col("source_key").alias("_key"), F.struct(*fields).alias("_new"))
+    entries = feed_sources.join(found, registry_key(F.col("source_key"), F.col("source_name")) == F.col("_key"), "left")
+    return entries.withColumns({c: F.when(F.col("_key").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in fields}) \
+        .drop("_key", "_new")
+
+
 def referential_cleanup(listings: DataFrame, followups: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(follow-ups of existing listings, alerts with gone listings detached).
 

@@ -147,3 +147,10 @@ def export_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_followups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.listing_followups(read_table(spark, tables_dir, "listings"),
                                         read_table(spark, tables_dir, "property_followups"))
+
+
+def alert_digest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every hit marked as an alert or as suppressed, and return the daily digest of each saved search."""
+    marked = operations.marked_hits(read_table(spark, tables_dir, "search_hits"))
+    paths = write_outputs(spark, "alert_digest", {"marked_hits": marked}, out_dir)
+    return operations.alert_digest(spark.read.parquet(paths["marked_hits"]))

@@ -189,6 +189,16 @@ def contacts_append_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(paths["alliance_contacts"])
 
 
+def ingest_health_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each source's deliveries and the registry with its crawl fields brought up to date; return the deliveries."""
+    records, sources = _feeds(spark, tables_dir)
+    folder = out_dir or run_folder(spark, "ingest_health")
+    write_table(quality.ingest_health(records, sources), f"{folder}/ingest_health")
+    health = spark.read.parquet(f"{folder}/ingest_health")
+    write_table(quality.with_crawl_fields(sources, health), f"{folder}/feed_sources")
+    return health
+
+
 def referential_cleanup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     kept, detached = quality.referential_cleanup(read_table(spark, tables_dir, "listings"),
                                                  read_table(spark, tables_dir, "property_followups"),

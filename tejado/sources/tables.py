@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "feed_sources", "feed_records", "listings", "listing_batches", "community_content",
     "property_followups", "monitoring_alerts", "kpi_submissions", "watch_lists",
-    "alliance_contacts", "export_history", "saved_searches",
+    "alliance_contacts", "export_history", "saved_searches", "search_hits",
 )
 
 
