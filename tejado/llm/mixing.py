@@ -109,7 +109,9 @@ def plan_mix(docs: DataFrame, id_column: str = "doc_id", text: str = "text", sou
                    "mixing")
     targets = source_targets(sizes, weights, share, max_repeats)
     thresholds = _thresholds(sizes, targets).withColumnRenamed("source", "_s")
-    plan = targets.join(thresholds, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    # Whole copies that meet the target leave nothing for a further one, also of documents without words.
+    more = F.when(F.col("target") > F.col("copies") * F.col("source_size"), F.col("threshold")).otherwise(F.lit(0))
+    plan = targets.join(thresholds, F.col("source").eqNullSafe(F.col("_s"))).drop("_s").withColumn("threshold", more)
     return sizes, stored(plan, "mixing")
 
 
