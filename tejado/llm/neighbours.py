@@ -4,8 +4,10 @@ The tree is fitted on a bounded sample, then every vector is placed in a
 leaf.  A query opens the tree's branches nearest first, from a priority
 queue, and so lists leaves in the order in which they promise neighbours.
 How many leaves it visits is calibrated: the number is widened until queries
-on the sample find the wanted share of their true neighbours.  Queries meet
-the vectors of a leaf in blocks of bounded size, where cosines are exact.
+on the sample find the wanted share of their true neighbours.  Neighbouring
+leaves form regions of bounded size.  A query goes once to each region that
+holds leaves of its list, is compared with those leaves, and leaves the task
+with its nearest rows of the whole region, where cosines are exact.
 
 Of equal vectors only the smallest ids can be among a query's nearest, so a
 vector that fills much of the table is a handful of rows in the search.
@@ -24,7 +26,9 @@ from tejado.llm.common import join_side, stored, with_library
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 400
 BRANCHES = 8
-BLOCK_ROWS = 5_000
+# Vectors of a region, and queries that meet them in one task.
+REGION_ROWS = 20_000
+QUERY_ROWS = 20_000
 CALIBRATION_QUERIES = 300
 TARGET_RECALL = 0.97
 SEED = 7
@@ -103,26 +107,54 @@ class MeansTree:
         return int(np.ceil(np.quantile(needed, TARGET_RECALL))) if needed else 1
 
 
-def _search_block(k: int):
+def leaf_regions(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First region of each leaf and the number of regions it fills, from its rows.
+
+    Leaves are numbered branch by branch, so leaves with near numbers lie
+    near each other.  Small ones share a region; a larger one than a region
+    has several of its own.
+    """
+    first, parts, region, used = np.zeros(len(rows), int), np.ones(len(rows), int), 0, 0
+    for leaf, size in enumerate(rows):
+        if used and used + size > REGION_ROWS:
+            region, used = region + 1, 0
+        first[leaf], parts[leaf] = region, max(1, -(-size // REGION_ROWS))
+        region, used = (region + parts[leaf], 0) if parts[leaf] > 1 else (region, used + size)
+    return first, parts
+
+
+def _search_region(k: int):
+    """Compare queries with the leaves they visit in one region and keep the ``k`` nearest rows of each."""
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(rows):
-            vectors, ids = np.stack(rows["vector"]).astype(float), rows["id"].to_numpy()
-            lengths = np.sqrt((vectors ** 2).sum(1))
-            for start in range(0, len(queries), 256):
-                part = queries.iloc[start:start + 256]
-                wanted = np.stack(part["vector"]).astype(float)
-                cosines = wanted @ vectors.T / np.sqrt((wanted ** 2).sum(1))[:, None] / lengths
-                for group, own in zip(part["group"], cosines):
-                    edge = np.partition(own, -k)[-k] - 1e-9 if len(own) > k else -2.0
-                    near = np.flatnonzero(own >= edge)
-                    # The score itself doesn't depend on how rows were dealt to blocks.
-                    exact = (vectors[near] * wanted[part["group"].to_numpy() == group][0]).sum(1)
-                    exact /= lengths[near] * np.sqrt((wanted[part["group"].to_numpy() == group][0] ** 2).sum())
-                    best = np.lexsort((ids[near], -exact))[:k]
-                    out.append(pd.DataFrame({"group": group, "id": ids[near][best], "score": exact[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"group": [], "id": [], "score": []}).astype(
-            {"group": "int64", "id": "int64", "score": "float64"})
+        if not len(queries) or not len(rows):
+            return pd.DataFrame({"group": [], "id": [], "score": []}).astype({"group": "int64", "id": "int64"})
+        rows = rows.sort_values(["leaf", "id"])
+        vectors, ids = np.stack(rows["vector"]).astype(float), rows["id"].to_numpy()
+        wanted, groups = np.stack(queries["vector"]).astype(float), queries["group"].to_numpy()
+        lengths, wanted_lengths = np.sqrt((vectors ** 2).sum(1)), np.sqrt((wanted ** 2).sum(1))
+        near, directions = vectors / lengths[:, None], wanted / wanted_lengths[:, None]
+        visited = np.concatenate(queries["leaves"].to_list())
+        visitors = np.repeat(np.arange(len(queries)), queries["leaves"].map(len))[np.argsort(visited, kind="stable")]
+        visited.sort()
+        leaves, starts = np.unique(rows["leaf"], return_index=True)
+        best, hits = np.full((len(queries), k), -2.0), []
+        for leaf, start, end in zip(leaves, starts, [*starts[1:], len(rows)]):
+            here = visitors[slice(*np.searchsorted(visited, [leaf, leaf + 1]))]
+            for asking in np.array_split(here, len(here) // 1024 + 1) if len(here) else []:
+                cosines = directions[asking] @ near[start:end].T
+                best[asking] = np.partition(np.hstack([best[asking], cosines]), -k, axis=1)[:, -k:]
+                query, row = np.nonzero(cosines >= best[asking].min(1)[:, None] - 1e-9)
+                hits.append((asking[query], row + start, cosines[query, row]))
+        if not hits:
+            return search(queries[:0], rows)
+        query, row, cosine = map(np.concatenate, zip(*hits))
+        close = cosine >= best.min(1)[query] - 1e-9
+        query, row = query[close], row[close]
+        # The score itself doesn't depend on how rows were dealt to regions.
+        score = np.concatenate([(vectors[r] * wanted[q]).sum(1) / (lengths[r] * wanted_lengths[q]) for q, r in zip(
+            np.array_split(query, len(query) // 10_000 + 1), np.array_split(row, len(row) // 10_000 + 1))])
+        found = pd.DataFrame({"group": groups[query], "id": ids[row], "score": score})
+        return found.sort_values(["group", "score", "id"], ascending=[True, False, True]).groupby("group").head(k)
     return search
 
 
@@ -162,22 +194,41 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_column: str
         for batch in batches:
             yield pd.Series(shared.value.place(unit(np.stack(batch))) if len(batch) else [], dtype="int32")
 
-    def leaves_for(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    placed = stored(kept.select("id", "vector", F.pandas_udf(leaf_of, "int")("vector").alias("leaf")), "neighbours")
+    # The tree has no more leaves than the sample has rows.
+    sizes = np.zeros(tree.leaves, int)
+    for leaf, size in placed.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    first, parts = leaf_regions(sizes)
+
+    def regions_for(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([shared.value.best_bins(v, visits) for v in (unit(np.stack(batch)) if len(batch) else [])],
-                            dtype=object)
+            out = []
+            for group, vector in zip(batch["group"], batch["vector"]):
+                leaves = np.sort(shared.value.best_bins(unit(vector[None])[0], visits))
+                for region in np.unique(first[leaves]):
+                    own = leaves[first[leaves] == region]
+                    out += [(group, vector, region + part, own) for part in range(parts[own[0]])]
+            yield pd.DataFrame(out, columns=["group", "vector", "region", "leaves"])
 
-    placed = stored(kept.select("id", "vector", F.pandas_udf(leaf_of, "int")("vector").alias("leaf")), "neighbours")
-    blocks = stored(placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")),
-                    "neighbours")
-    side = join_side(blocks, 16)
-    dealt = placed.join(side, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     asked = stored(rows.filter(is_query(F.col("id"))).select("id", "group").distinct(), "neighbours")
     wanted = distinct.join(join_side(asked.select("group").distinct(), 16), "group", "left_semi").select("group", "vector")
-    visiting = stored(wanted.withColumn("leaf", F.explode(F.pandas_udf(leaves_for, "array<int>")("vector"))).join(side, "leaf")
-                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))), "neighbours")
-    near = (visiting.groupBy("leaf", "block").cogroup(dealt.groupBy("leaf", "block"))
-            .applyInPandas(_search_block(k + 1), "group long, id long, score double"))
+    visiting = stored(wanted.mapInPandas(
+        regions_for, "group long, vector array<double>, region int, leaves array<int>"), "neighbours")
+    # Where more queries visit a region than a task holds, its rows go to several tasks.
+    turns = stored(visiting.groupBy("region").agg(
+        F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("turns")), "neighbours")
+    side = join_side(turns, 16)
+    places = spark.createDataFrame([(i, int(f), int(p)) for i, (f, p) in enumerate(zip(first, parts))],
+                                   "leaf int, first int, parts int")
+    dealt = (placed.join(F.broadcast(places), "leaf")
+             .withColumn("region", F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+             .join(side, "region").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+             .select("region", "turn", "leaf", "id", "vector"))
+    asking = visiting.join(side, "region").withColumn("turn", F.pmod(F.xxhash64("group"), F.col("turns")).cast("int"))
+    near = (asking.select("region", "turn", "group", "vector", "leaves").groupBy("region", "turn")
+            .cogroup(dealt.groupBy("region", "turn"))
+            .applyInPandas(_search_region(k + 1), "group long, id long, score double"))
     best = Window.partitionBy("group").orderBy(F.desc("score"), "id")
     top = stored(near.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).drop("n"), "neighbours")
     found = (asked.withColumnRenamed("id", "query_id").join(top.groupBy("group").agg(

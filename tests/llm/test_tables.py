@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 
+from tejado.llm import neighbours
 from tejado.llm.components import connected_components
 from tejado.llm.neighbours import nearest_neighbours
 from tejado.llm.url_filters import judge_captures
@@ -68,3 +69,18 @@ def test_lists_of_other_categories_leave_an_entry_active(spark):
                                      "page_id long, url string, fetched_at timestamp")
     got = {r.id: r.category for r in judge_captures(captures, entries).collect()}
     assert got == {2: "spam", 4: "malware", 6: "spam"}
+
+
+def test_neighbours_found_over_many_regions_are_those_of_one(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(900, 6))
+    vectors[500:520] = vectors[100] * np.arange(1, 21)[:, None]  # one direction in many lengths
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+
+    def found():
+        rows = nearest_neighbours(table, lambda key: key % 50 == 0).collect()
+        return sorted((r.query_id, r["rank"], r.id, r.score) for r in rows)
+
+    whole = found()
+    monkeypatch.setattr(neighbours, "REGION_ROWS", 40)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 7)
+    assert found() == whole and len(whole) == 90
