@@ -184,3 +184,34 @@ def latest_content(posts: DataFrame, n: int = 1000) -> DataFrame:
     top = posts.select("id", "content_id", "source_name", "published_at").orderBy(*order).limit(n)
     ranked = rank_small(top, order, "position")
     return ranked.select("position", "id", "content_id", "source_name", "published_at")
+
+
+def discussion_threads(posts: DataFrame) -> DataFrame:
+    """Replies, participants, time to the first answer and last activity of every thread.
+
+    Rows with an empty comment id start a thread.  A comment belongs to the
+    starter of its source with its discussion id, or else to the one whose
+    address is its parent address; of several, to the one with the smallest
+    id.  Comments without a starter are left out.
+    """
+    starts = F.coalesce(F.col("comment_id") == "", F.lit(False))
+    starters, comments = posts.filter(starts), posts.filter(~starts)
+    opened = F.min(F.struct("id", "published_at"))
+    by_discussion = starters.filter("discussion_id <> ''").groupBy("source_name", "discussion_id").agg(opened.alias("_same"))
+    by_address = starters.filter("source_url <> ''").groupBy(
+        "source_name", F.col("source_url").alias("parent_url")).agg(opened.alias("_parent"))
+    placed = (comments.join(by_discussion, ["source_name", "discussion_id"], "left")
+              .join(by_address, ["source_name", "parent_url"], "left")
+              .withColumn("_start", F.coalesce("_same", "_parent")).filter("_start is not null"))
+    facts = ["author_display_name", "published_at"]
+    rows = placed.select(F.col("_start.id").alias("id"), "source_name", *facts, F.lit(True).alias("_reply"),
+                         F.when(F.col("published_at") >= F.col("_start.published_at"),
+                                F.col("published_at") - F.col("_start.published_at")).alias("_wait")).unionByName(
+        starters.select("id", "source_name", *facts, F.lit(False).alias("_reply")), allowMissingColumns=True)
+    threads = rows.groupBy("id").agg(
+        F.any_value("source_name").alias("source_name"), F.count_if("_reply").alias("replies"),
+        F.count_distinct(F.when(F.col("author_display_name") != "", F.col("author_display_name"))).alias("participants"),
+        F.min("_wait").alias("_wait"), F.max("published_at").alias("last_activity_at"))
+    seconds = F.col("_wait").cast("interval second").cast("decimal(18,6)").cast("double")
+    return threads.select("id", "source_name", "replies", "participants", (seconds / 3600).alias("first_reply_hours"),
+                          "last_activity_at")

@@ -318,3 +318,25 @@ def territory_dossier(listings: DataFrame, posts: DataFrame, as_of: date, days:
         F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
         net_sentiment(F.col("positive"), F.col("negative"), F.col("posts")).alias("net_sentiment"),
         F.coalesce("programs", F.array().cast("array<string>")).alias("programs")))
+
+
+def property_of_listing(listings: DataFrame) -> DataFrame:
+    """``id, property_id`` of every listing: the smallest id of its duplicates across portals, or its own."""
+    clusters = cross_source_duplicates(listings).select("id", "cluster_id")
+    return listings.select("id").distinct().join(clusters, "id", "left").select(
+        "id", F.coalesce("cluster_id", "id").alias("property_id"))
+
+
+def unique_properties(listings: DataFrame, properties: DataFrame) -> DataFrame:
+    """One record for each property, merged from its listings on all portals.
+
+    ``properties`` maps listing ids to property ids.  Price and status come
+    from the listing seen last; the lowest price is the least one above 0.
+    """
+    current = F.max_by(F.struct("id", "price", "listing_status"), F.struct("last_seen_at", "id"))
+    return listings.join(properties, "id").groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.array_sort(F.collect_set("source_name")).alias("sources"),
+        current.alias("_now"), F.min(F.when(F.col("price") > 0, F.col("price"))).alias("lowest_price"),
+        F.min("created_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")).select(
+        "property_id", "listings", "sources", F.col("_now.id").alias("current_id"), "_now.price", "_now.listing_status",
+        "lowest_price", "first_seen_at", "last_seen_at")

@@ -22,6 +22,9 @@ DEFAULT_DAY = date(2026, 12, 31)
 INTENTS = {"buying": "buying", "compra": "buying", "selling": "selling", "venta": "selling",
            "renting": "renting", "renta": "renting"}
 PIVOT_TOPICS = ("renta", "agua", "seguridad")
+# What residents' feelings are reported on, and the topics that tell of it.
+ASPECTS = {"safety": ("seguridad",), "amenities": ("amenidades", "servicios", "escuelas", "transporte"),
+           "development": ("preventa", "desarrolladora"), "gentrification": ("plusvalía",)}
 
 
 def _day(col="published_at"):
@@ -166,12 +169,36 @@ def insight_signals(posts: DataFrame, as_of: date = DEFAULT_DAY, days: int = 7)
     change = F.col("cp") / F.col("c") * 100 - F.col("pp") / F.col("p") * 100
     location = (g.filter((F.col("c") > 0) & (F.col("p") > 0)).withColumn("change", change)
                 .orderBy(F.desc(F.abs("change")), F.asc("municipality")).limit(1)
-                .select(F.lit("location").alias("type"), F.col("municipality").alias("subject"),
+                .select(F.lit("sentiment_shift").alias("type"), F.col("municipality").alias("subject"),
                         F.col("change").cast("double").alias("metric")))
     threads = posts.filter(F.col("comment_id") == "").filter(F.coalesce(F.col("discussion_id"), F.lit("")) != "")
     answered = posts.filter(F.coalesce(F.col("comment_id"), F.lit("")) != "").select("discussion_id").distinct()
     open_threads = threads.join(answered, "discussion_id", "left_anti")
     gap = (post_topics(open_threads.select("extracted_keywords")).groupBy("topic")
            .agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("topic")).limit(1)
-           .select(F.lit("gap").alias("type"), F.col("topic").alias("subject"), F.col("n").cast("double").alias("metric")))
+           .select(F.lit("content_gap").alias("type"), F.col("topic").alias("subject"), F.col("n").cast("double").alias("metric")))
     return trend.unionByName(location).unionByName(gap)
+
+
+def neighborhood_profiles(posts: DataFrame, as_of: date = DEFAULT_DAY, aspects: dict[str, tuple] = ASPECTS,
+                          days: int = 30) -> DataFrame:
+    """What residents of each neighbourhood feel about safety, amenities, development and gentrification.
+
+    A post concerns an aspect if one of its keywords names a topic of the
+    aspect, letter case and accents aside.  Each aspect has the net sentiment
+    of its recent posts, or NULL where there are none.
+    """
+    day, last = _day(), F.lit(as_of).cast("date")
+    recent = posts.filter((day > F.date_sub(last, days)) & (day <= last)
+                          & ~F.col("municipality").isin("", "all") & ~F.col("neighborhood").isin("", "all"))
+
+    def concerns(topics_: tuple):
+        return F.exists("extracted_keywords", lambda k: F.coalesce(
+            F.collate(k, "UNICODE_CI_AI").isin([F.collate(F.lit(t), "UNICODE_CI_AI") for t in topics_]), F.lit(False)))
+
+    marked = recent.select("municipality", "neighborhood", "sentiment", *[
+        F.coalesce(concerns(topics_), F.lit(False)).alias(name) for name, topics_ in aspects.items()])
+    return marked.groupBy("municipality", "neighborhood").agg(F.count(F.lit(1)).alias("posts"), *[
+        net_sentiment(F.count_if(F.col(name) & is_positive(F.col("sentiment"))),
+                      F.count_if(F.col(name) & is_negative(F.col("sentiment"))), F.count_if(name)).alias(name)
+        for name in aspects])

@@ -55,6 +55,14 @@ def discussion_page_job(spark: SparkSession, tables_dir: str, **page) -> DataFra
     return community.discussion_page(_posts(spark, tables_dir), **page)
 
 
+def discussion_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return community.discussion_threads(_posts(spark, tables_dir))
+
+
+def neighborhood_profiles_job(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    return trends.neighborhood_profiles(_posts(spark, tables_dir), as_of)
+
+
 def latest_content_job(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     return community.latest_content(_posts(spark, tables_dir), n)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejado.operators import insights, topics
+from tejado.operators import anomalies, insights, topics
 from tejado.plans.common import DEFAULT_AS_OF, write_outputs
 from tejado.sources.files import write_json_document
 from tejado.sources.tables import read_table
@@ -55,6 +55,17 @@ def cross_source_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFra
     return insights.cross_source_duplicates(_t(spark, tables_dir, "listings"))
 
 
+def unique_properties_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the map from listings to properties, and return one record for each property."""
+    listings = _t(spark, tables_dir, "listings")
+    paths = write_outputs(spark, "unique_properties", {"listing_properties": insights.property_of_listing(listings)}, out_dir)
+    return insights.unique_properties(listings, spark.read.parquet(paths["listing_properties"]))
+
+
+def market_anomalies_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return anomalies.market_anomalies(_t(spark, tables_dir, "listings"), _t(spark, tables_dir, "community_content"), as_of)
+
+
 def median_price_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.median_price_approx(_t(spark, tables_dir, "listings"))
 

@@ -63,6 +63,13 @@ class KeyedTable:
         paths = [p for b, p in self.bucket_paths(spark, before).items() if buckets is None or b in buckets]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
+    def touched_by(self, batch: DataFrame, schema, before: int | None = None) -> DataFrame:
+        """Rows of the buckets that may hold the batch's keys."""
+        return self.read(batch.sparkSession, schema, self._buckets_of(batch), before)
+
+    def _buckets_of(self, batch: DataFrame) -> list[int]:
+        return [r[0] for r in self._bucketed(batch).select("_bucket").distinct().collect()]
+
     def merge(self, batch: DataFrame, version: int, schema, upsert: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Write version ``version``: ``upsert(rows, all rows)`` of the buckets whose keys ``batch`` holds.
 
@@ -71,6 +78,6 @@ class KeyedTable:
         spark = batch.sparkSession
         if version in self._versions(spark):
             return
-        touched = [r[0] for r in self._bucketed(batch).select("_bucket").distinct().collect()]
+        touched = self._buckets_of(batch)
         if touched:
             self._write(upsert(self.read(spark, schema, touched, version), self.read(spark, schema, before=version)), version)

@@ -41,6 +41,16 @@ JOBS = {
     "absorption_rate": insight_jobs.absorption_rate_job,
     "territory_dossier": insight_jobs.territory_dossier_job,
     "post_validation": ingest_jobs.post_validation_job,
+    "unique_properties": insight_jobs.unique_properties_job,
+    "sentiment_daily": analytics_jobs.sentiment_daily_job,
+    "topic_pivot": analytics_jobs.topic_pivot_job,
+    "location_trends": analytics_jobs.location_trends_job,
+    "location_ranking": analytics_jobs.location_ranking_job,
+    "latest_content": analytics_jobs.latest_content_job,
+    "insight_signals": analytics_jobs.insight_signals_job,
+    "market_anomalies": insight_jobs.market_anomalies_job,
+    "discussion_threads": analytics_jobs.discussion_threads_job,
+    "neighborhood_profiles": analytics_jobs.neighborhood_profiles_job,
 }
 
 
