@@ -18,6 +18,8 @@ from tejado.operators.ordering import exact_median, global_position, prefix_sum
 
 CHANGE_COLUMNS = ("price", "listing_status", "title", "description", "legal_status")
 ANY = "\u0000*"  # join key standing for a criterion left empty
+# Prices at which a new price range of the saved-search key begins.
+PRICE_EDGES = (1_000_000, 2_000_000, 5_000_000, 10_000_000, 20_000_000)
 
 
 def listing_changes_detail(listings: DataFrame, batch: DataFrame, as_of: datetime) -> DataFrame:
@@ -48,22 +50,31 @@ def _criteria_keys(state: Column, municipality: Column, property_type: Column) -
     return [F.coalesce(F.lower(c), F.lit(ANY)) for c in (state, municipality, property_type)]
 
 
+def _price_range(price: Column) -> Column:
+    """Number of the range that a price lies in, from 0; -1 without a price."""
+    return F.when(price.isNull(), -1).otherwise(sum((price >= edge).cast("int") for edge in PRICE_EDGES))
+
+
 def _expand_for_searches(rows: DataFrame) -> DataFrame:
-    """Each row under every key a matching search can have: its own value or 'any' per criterion.
+    """Each row under every key a matching search can have: its own value or 'any' per criterion, and its price range.
 
-    Saved searches then join on equality of three keys instead of testing
+    Saved searches then join on equality of four keys instead of testing
     every search against every row.
     """
     opts = [F.array(F.lower(F.col(c)), F.lit(ANY)) for c in ("state", "municipality", "property_type")]
     return (rows.withColumn("_k1", F.explode(opts[0])).withColumn("_k2", F.explode(opts[1]))
-            .withColumn("_k3", F.explode(opts[2])))
+            .withColumn("_k3", F.explode(opts[2])).withColumn("_k4", _price_range(F.col("price_after"))))
 
 
 def _active_searches(searches: DataFrame) -> DataFrame:
+    """Searches in force, once for each price range that their bounds reach; only unbounded ones take rows without a price."""
     keys = _criteria_keys(F.col("state"), F.col("municipality"), F.col("property_type"))
+    low, high = F.col("min_price"), F.col("max_price")
+    first = F.when(low.isNotNull(), _price_range(low)).when(high.isNotNull(), 0).otherwise(-1)
+    last = F.when(high.isNotNull(), _price_range(high)).otherwise(len(PRICE_EDGES))
     return searches.filter(F.col("deleted_at").isNull()).select(
         "search_id", "user_id", "min_price", "max_price", "price_drop_pct",
-        keys[0].alias("_k1"), keys[1].alias("_k2"), keys[2].alias("_k3"))
+        keys[0].alias("_k1"), keys[1].alias("_k2"), keys[2].alias("_k3"), F.explode(F.sequence(first, last)).alias("_k4"))
 
 
 def _price_ok(price: Column) -> Column:
@@ -78,7 +89,7 @@ def saved_search_matches(listings: DataFrame, batch: DataFrame, searches: DataFr
     first = changes.groupBy("source_name", "listing_id").agg(
         F.min_by(F.struct("batch_id", "price_after", "state", "municipality", "property_type"),
                  F.col("batch_id")).alias("r")).select("source_name", "listing_id", "r.*")
-    j = _expand_for_searches(first).join(_active_searches(searches), ["_k1", "_k2", "_k3"])
+    j = _expand_for_searches(first).join(_active_searches(searches), ["_k1", "_k2", "_k3", "_k4"])
     return (j.filter(_price_ok(F.col("price_after")))
             .select("search_id", "user_id", "source_name", "listing_id", "batch_id"))
 
@@ -91,7 +102,7 @@ def price_drop_alerts(listings: DataFrame, batch: DataFrame, searches: DataFrame
              .withColumn("drop_pct", ((F.col("price_before") - F.col("price_after")) / F.col("price_before")
                                       * 100).cast("double")))
     active = _active_searches(searches).filter(F.col("price_drop_pct").isNotNull())
-    j = _expand_for_searches(drops).join(active, ["_k1", "_k2", "_k3"])
+    j = _expand_for_searches(drops).join(active, ["_k1", "_k2", "_k3", "_k4"])
     hits = j.filter(_price_ok(F.col("price_after")) & (F.col("drop_pct") >= F.col("price_drop_pct")))
     best = hits.groupBy("search_id", "user_id", "source_name", "listing_id").agg(
         F.max_by(F.struct("drop_pct", "batch_id"), F.struct(F.col("drop_pct"), -F.col("batch_id"))).alias("b"))
