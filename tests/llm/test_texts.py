@@ -318,3 +318,21 @@ def test_similar_lines_among_many_that_begin_alike_are_found(documents):
         rows += [(2 * i, f"{beginning} {end}"), (2 * i + 1, f"{beginning} {end[:at]}{'q' if end[at] != 'q' else 'z'}{end[at + 1:]}")]
     got = {r.row.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
     assert got == {i: i % 2 for i in range(400)}
+
+
+def test_edited_lines_that_share_a_sentence_with_many_others_are_found(documents):
+    # Lines made up for the test: all hold one common sentence, and every second one is the line before with 9% of its letters changed.
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvwxyz", k=rng.randint(2, 9)))
+    common, rows = " ".join(word() for _ in range(8)), []
+    for i in range(300):
+        own = [word() for _ in range(rng.randint(16, 50))]
+        at = rng.randrange(len(own))
+        line = " ".join([*own[:at], common, *own[at:]])
+        edited = list(line)
+        for place in rng.sample([p for p, letter in enumerate(line) if letter != " "], len(line) * 9 // 100):
+            edited[place] = rng.choice("abcdefghijklmnoprstuvwxyz")
+        rows += [(2 * i, line), (2 * i + 1, "".join(edited))]
+    got = {r.row.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
+    assert not any(got[2 * i] for i in range(300))
+    assert sum(got[2 * i + 1] for i in range(300)) >= 290
