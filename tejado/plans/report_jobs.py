@@ -14,7 +14,7 @@ from tejado.operators import community, market, trends
 from tejado.operators.filters import market_filter
 from tejado.plans.common import DEFAULT_AS_OF
 from tejado.session import run_folder
-from tejado.sources.files import write_json_document
+from tejado.sources.files import count_listed_items, write_json_document
 from tejado.sources.reports import append_export_log, read_csv, write_csv, write_json
 from tejado.sources.tables import read_table
 
@@ -151,6 +151,4 @@ def report_json_job(spark: SparkSession, tables_dir: str, filters: dict[str, str
     write_json_document(spark, path, [*pieces, "}}\n"])
     append_export_log(read_table(spark, tables_dir, "export_history"), "community_report", "json", "community-report.json",
                       filters, as_of, f"{folder}/export_history")
-    written = spark.read.schema("data map<string,array<string>>").option("multiLine", True).json(path)
-    return written.select(F.explode("data").alias("section", "items")).select(
-        "section", F.size("items").cast("bigint").alias("records"))
+    return count_listed_items(spark, path).withColumnsRenamed({"list": "section", "items": "records"})

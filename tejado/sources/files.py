@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejado.session import run_folder
@@ -56,3 +56,24 @@ def write_json_document(spark: SparkSession, path: str, pieces: list[str | DataF
                 source.close()
     finally:
         out.close()
+
+
+def count_listed_items(spark: SparkSession, path: str) -> DataFrame:
+    """``list, items``: the named lists of a document by ``write_json_document`` and their numbers of items.
+
+    Each list's name (without quotes in it) starts a line, with the first item, an object, behind it, and every
+    further item is a line that starts with a comma.  So the document is read
+    in parallel, however long it is.
+    """
+    lines = spark.read.text(path, lineSep="\n").select("value", F.struct(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("at"))
+    heading = r'^"([^"]*)": \[(.?)'
+    starts = lines.filter(F.col("value").rlike(heading)).select(
+        F.regexp_extract("value", heading, 1).alias("list"), F.col("at").alias("start"),
+        (F.regexp_extract("value", heading, 2) == "{").cast("bigint").alias("first"))
+    # A few names, each with the place where the next list starts.
+    spans = starts.withColumn("end", F.lead("start").over(Window.orderBy("start")))
+    further = lines.filter(F.col("value").startswith(",{")).select("at")
+    inside = (F.col("at") > F.col("start")) & (F.col("end").isNull() | (F.col("at") < F.col("end")))
+    counted = further.join(F.broadcast(spans), inside).groupBy("list").agg(F.count(F.lit(1)).alias("more"))
+    return starts.join(counted, "list", "left").select("list", (F.col("first") + F.coalesce("more", F.lit(0))).alias("items"))

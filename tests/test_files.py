@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tejado.operators import market, quality
 from tejado.plans import ingest_jobs, report_jobs
 from tejado.schemas import COMMUNITY_FIELDS, LISTING_FIELDS, REGISTRY_FIELDS
+from tejado.sources import files
 from tejado.sources.feeds import read_feed_folder, read_registry
 from tejado.sources.reports import read_csv, write_csv
 
@@ -120,6 +121,23 @@ def test_json_report_is_one_document(spark, broken_lines, tmp_path):
     assert (log.format, log.filename, json.loads(log.filters)) == ("json", "community-report.json", document["filters"])
 
 
+def test_lists_of_a_long_document_are_counted_in_parts(spark, tmp_path):
+    table = lambda n: spark.range(n).select(F.to_json(F.struct("id", F.lit('],\n"Sources": [{').alias("text"))))
+    sizes = {"Topics": 700, "Sources": 0, "Trends": 1, "Discussions": 900}
+    pieces = ["{"]
+    for at, (name, n) in enumerate(sizes.items()):
+        pieces += [f'{"," if at else ""}\n"{name}": [', table(n), "]"]
+    files.write_json_document(spark, f"{tmp_path}/long.json", [*pieces, "}\n"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        counts = files.count_listed_items(spark, f"{tmp_path}/long.json")
+        assert {r.list: r["items"] for r in counts.collect()} == sizes
+        assert spark.read.text(f"{tmp_path}/long.json").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_cleanup_detaches_alerts_and_drops_notes_of_gone_listings(spark):
     listings = spark.createDataFrame([(1,), (2,)], "id long")
     notes = spark.createDataFrame([(10, 1), (11, 3), (12, 2)], "id long, property_id long")
