@@ -1,10 +1,12 @@
 """Operators on vectors, links and page captures, against plain versions on small rows made up here."""
 
+import time
 from datetime import datetime
 
 import numpy as np
 
 from tejado.llm import neighbours
+from tejado.llm.common import stored
 from tejado.llm.components import connected_components
 from tejado.llm.neighbours import nearest_neighbours
 from tejado.llm.url_filters import judge_captures
@@ -84,3 +86,19 @@ def test_neighbours_found_over_many_regions_are_those_of_one(spark, monkeypatch)
     monkeypatch.setattr(neighbours, "REGION_ROWS", 40)
     monkeypatch.setattr(neighbours, "QUERY_ROWS", 7)
     assert found() == whole and len(whole) == 90
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle")}
+
+    before = shuffle_files()
+    table = stored(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "test")
+    deadline = time.monotonic() + 10  # files are deleted in the background
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert table.count() == 7
