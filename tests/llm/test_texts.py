@@ -90,8 +90,7 @@ def test_near_duplicates_match_all_pairs(documents):
 
 
 def test_links_between_groups_of_a_crowded_bucket_are_found():
-    import pandas as pd
-
+    
     sets = [np.arange(k, k + 20, dtype=np.uint64) for k in (0, 1, 2, 40, 41)]
     block = pd.DataFrame({"id": range(5), "component": range(5), "shingles": [s.tobytes() for s in sets]})
     links = near_dedup._links_in_block(block)
@@ -336,3 +335,28 @@ def test_edited_lines_that_share_a_sentence_with_many_others_are_found(documents
     got = {r.row.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
     assert not any(got[2 * i] for i in range(300))
     assert sum(got[2 * i + 1] for i in range(300)) >= 290
+
+
+def test_few_edits_equals_edit_distance(spark):
+    # Made-up texts: each pair has its own number of letters changed, left out or put in, about the limit of a tenth.
+    rng = random.Random(21)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    pairs = []
+    for i in range(120):
+        a = sentence(rng, rng.choice((6, 20, 45)), "abcdefghinorst")
+        b = list(a)
+        for _ in range(len(a) * rng.randint(0, 14) // 100):
+            at = rng.randrange(len(b))
+            b[at:at + 1] = rng.choice(([], ["x"], [b[at], "y"]))
+        pairs.append((a, "".join(b)))
+    got = spark.createDataFrame(pairs, "a string, b string").selectExpr("a", "b", f"{line_dedup._few_edits('a', 'b')} AS few").collect()
+    assert len({r.few for r in got}) == 2
+    assert all(r.few == (distance(r.a, r.b) <= max(len(r.a), len(r.b)) // 10) for r in got)
