@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 import pytest
 
 from tejado.llm import (bpe, html_extraction, license_scan, line_dedup, mixing, near_dedup, quality_rules,
                         toxicity)
+from tejado.llm.common import stored
 
 
 def sentence(rng, size, letters="abcdefghij"):
@@ -90,7 +92,8 @@ def test_near_duplicates_match_all_pairs(documents):
 
 
 def test_links_between_groups_of_a_crowded_bucket_are_found():
-    
+    import pandas as pd
+
     sets = [np.arange(k, k + 20, dtype=np.uint64) for k in (0, 1, 2, 40, 41)]
     block = pd.DataFrame({"id": range(5), "component": range(5), "shingles": [s.tobytes() for s in sets]})
     links = near_dedup._links_in_block(block)
@@ -360,3 +363,13 @@ def test_few_edits_equals_edit_distance(spark):
     got = spark.createDataFrame(pairs, "a string, b string").selectExpr("a", "b", f"{line_dedup._few_edits('a', 'b')} AS few").collect()
     assert len({r.few for r in got}) == 2
     assert all(r.few == (distance(r.a, r.b) <= max(len(r.a), len(r.b)) // 10) for r in got)
+
+
+def test_workers_get_long_texts_in_portions(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(64, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
+    got = [r.size for r in stored(texts.mapInPandas(sizes, "size long"), "portions", 100_000).collect()]
+    assert sum(got) == 640_000 and max(got) <= 110_000
