@@ -71,7 +71,7 @@ class KeyedTable:
         return [r[0] for r in self._bucketed(batch).select("_bucket").distinct().collect()]
 
     def merge(self, batch: DataFrame, version: int, schema, upsert: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write version ``version``: ``upsert(rows, all rows)`` of the buckets whose keys ``batch`` holds.
+        """Write version ``version``: ``upsert(rows, all rows)`` of the buckets whose keys ``batch`` holds, of which no other column is read.
 
         A complete version is left alone, so a repeated merge changes nothing.
         """

@@ -100,9 +100,12 @@ def incremental_ingest(spark: SparkSession, records_path: str, feed_sources: Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = sort_records(spark, batch, feed_sources, as_of, f"{out_dir}/arrived/{batch_id}-{uuid.uuid4().hex}")
         new_listings, new_posts = normalized_tables(records)
-        listings.merge(new_listings, batch_id + 1, stored_listings.schema,
+        # The keys of all arrived records name the buckets, so that the merge doesn't deduplicate whole records once more for them.
+        listing_keys = records.filter("outcome = 'listing'").select(*[f"listing.{key}" for key in loads.LISTING_KEY])
+        post_keys = records.filter("outcome = 'community'").select(*[f"post.{key}" for key in loads.POST_KEY])
+        listings.merge(listing_keys, batch_id + 1, stored_listings.schema,
                        lambda rows, table: loads.listing_upsert(rows, new_listings, ingest.ORDER, table))
-        posts.merge(new_posts, batch_id + 1, stored_posts.schema,
+        posts.merge(post_keys, batch_id + 1, stored_posts.schema,
                     lambda rows, table: loads.community_load(rows, new_posts, as_of, table))
 
     _run(_stream(spark, records_path, schema, max_files), handle, checkpoint)
