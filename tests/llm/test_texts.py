@@ -373,3 +373,40 @@ def test_workers_get_long_texts_in_portions(spark):
     texts = spark.range(64, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
     got = [r.size for r in stored(texts.mapInPandas(sizes, "size long"), "portions", 100_000).collect()]
     assert sum(got) == 640_000 and max(got) <= 110_000
+
+
+def test_all_similar_lines_of_a_crowded_bucket_are_compared(spark):
+    # Lines made up for the test: 30 of one size share a run, and each pair (2i, 2i + 1) has nearly the same letters.
+    contents = [(7, 100 + i, 200, 1, 30) for i in range(30)]
+    members = spark.createDataFrame(contents, "bucket long, content long, size int, place int, n long")
+    lines = spark.createDataFrame([(100 + i, [i // 2 * 30 + i % 2] + [0] * 31) for i in range(30)], "content long, counts array<smallint>")
+    groups = spark.createDataFrame([(103, 102)], "content long, component long")
+    got = {(r.a, r.b) for r in line_dedup._remaining_pairs(members, groups, lines).collect()}
+    assert got >= {(100 + i, 101 + i) for i in range(4, 30, 2)} | {(100, 101)}
+    assert (102, 103) not in got and (100, 129) not in got
+
+
+def test_quick_looks_at_two_texts_agree_with_their_edit_distance():
+    # Made-up texts with letters changed, left out or put in, from few to more than a tenth.
+    rng = random.Random(5)
+    pairs = []
+    for i in range(150):
+        a = sentence(rng, rng.choice((25, 60, 120)), "abcdefghinorst")
+        b = list(a)
+        for _ in range(len(a) * rng.randint(0, 14) // 100):
+            at = rng.randrange(len(b))
+            b[at:at + 1] = rng.choice(([], ["x"], [b[at], "y"]))
+        pairs.append((a, "".join(b)))
+    columns = pd.DataFrame(pairs)
+    row_by_row = []
+    for a, b in pairs:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        row_by_row.append(row[-1])
+    assert [line_dedup.edit_distance(a, b) for a, b in pairs] == row_by_row
+    few = [distance <= max(map(len, pair)) // 10 for distance, pair in zip(row_by_row, pairs)]
+    assert len(set(few)) == 2
+    assert all(got is None or got == true for got, true in zip(line_dedup.compare_texts(columns[0], columns[1]), few))
