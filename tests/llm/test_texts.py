@@ -9,6 +9,9 @@ from tokenizers import Tokenizer
 
 import pytest
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from tejado.llm import (bpe, html_extraction, license_scan, line_dedup, mixing, near_dedup, quality_rules,
                         toxicity)
 from tejado.llm.common import stored
@@ -410,3 +413,15 @@ def test_quick_looks_at_two_texts_agree_with_their_edit_distance():
     few = [distance <= max(map(len, pair)) // 10 for distance, pair in zip(row_by_row, pairs)]
     assert len(set(few)) == 2
     assert all(got is None or got == true for got, true in zip(line_dedup.compare_texts(columns[0], columns[1]), few))
+
+
+def test_encoding_gets_long_texts_in_portions(spark, monkeypatch):
+    @F.pandas_udf("binary")
+    def batch_size(texts: pd.Series) -> pd.Series:
+        return pd.Series([str(texts.str.len().sum()).encode()] * len(texts))
+
+    monkeypatch.setattr(bpe, "codec_functions", lambda *_: (batch_size, None, None))
+    monkeypatch.setenv("TOKENIZER_DIR", "")
+    docs = spark.range(12, numPartitions=1).select(F.repeat(F.lit("word "), 400_000).alias("text"))
+    sizes = [int(r.tokens) for r in corpus_pipeline.encode_texts(spark, docs, "").collect()]
+    assert len(sizes) == 12 and max(sizes) <= 12_000_000
